@@ -40,26 +40,37 @@ _NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each evaluated exactly once per row.
+
+    The expressions are computed inside a generator (``inline`` of a one-element
+    array). The optimizer may copy a projected expression into every filter or
+    projection that uses it; it does not copy a generator's output, so costly
+    expressions (JSON parsing, sub-document extraction) are never repeated.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def with_json_object(df: DataFrame, text: Column, out_col: str = "_obj") -> DataFrame:
     """Add ``out_col``: the variant of ``text`` when it is exactly one JSON object, else null.
 
-    The text is parsed once, inside a generator: filters on columns derived from
-    the parsed value stay above it, so the optimizer cannot copy the parse into
-    every predicate that uses one of its fields.
+    The text is parsed once; the shape test makes the first element of the
+    wrapped text start with '{', so a parsed text whose array has exactly one
+    element is exactly one object.
     """
-    parsed = F.struct(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_wrapped"),
-        (text.rlike("^" + _JSON_SPACE + "\\{") & text.rlike("\\}" + _JSON_SPACE + "$")).alias(
-            "_shaped"
-        ),
+    staged = with_columns_once(
+        df,
+        {
+            "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+            "_shaped": text.rlike("^" + _JSON_SPACE + "\\{")
+            & text.rlike("\\}" + _JSON_SPACE + "$"),
+        },
     )
-    staged = df.select("*", F.inline(F.array(parsed)))
-    # The shape test makes the first element start with '{', so a parsed text
-    # whose array has exactly one element is exactly one object.
     first = F.variant_get("_wrapped", "$[0]", "variant")
     second = F.variant_get("_wrapped", "$[1]", "variant")
     single = F.col("_shaped") & first.isNotNull() & second.isNull()
-    return staged.withColumn(out_col, F.when(single, first)).drop("_wrapped", "_shaped")
+    return with_columns_once(staged, {out_col: F.when(single, first)}).drop("_wrapped", "_shaped")
 
 
 def field_type(obj: Column, name: str) -> Column:
@@ -94,8 +105,9 @@ def parse_ad_messages(messages: DataFrame, value_col: str = "value") -> DataFram
     an optional minus sign followed by digits.
     """
     parsed = with_json_object(messages, utf8_text(value_col))
-    fields = {name: scalar_text(F.col("_obj"), name) for name in AD_FIELDS}
-    parsed = parsed.select("*", *[col.alias(f"_f_{name}") for name, col in fields.items()])
+    parsed = with_columns_once(
+        parsed, {f"_f_{name}": scalar_text(F.col("_obj"), name) for name in AD_FIELDS}
+    )
     any_missing = None
     for name in AD_FIELDS:
         missing = F.col(f"_f_{name}").isNull()
@@ -141,14 +153,17 @@ def parse_device_lines(lines: DataFrame, body_col: str = "body") -> DataFrame:
     ``signal`` (JSON integers, else null).
     """
     staged = with_json_object(lines, F.col(body_col))
+    obj = F.col("_obj")
     created = F.when(
-        field_type(F.col("_obj"), "createdAt") == "STRING",
-        F.try_variant_get(F.col("_obj"), "$.createdAt", "string"),
+        field_type(obj, "createdAt") == "STRING", F.try_variant_get(obj, "$.createdAt", "string")
     )
-    return staged.select(
-        *lines.columns,
-        F.col("_obj").isNotNull().alias("usable"),
-        utc_timestamp_text(created).alias("eventTime"),
-        integer_field(F.col("_obj"), "deviceId").alias("deviceId"),
-        integer_field(F.col("_obj"), "signal").alias("signal"),
+    typed = with_columns_once(
+        staged,
+        {
+            "usable": obj.isNotNull(),
+            "eventTime": utc_timestamp_text(created),
+            "deviceId": integer_field(obj, "deviceId"),
+            "signal": integer_field(obj, "signal"),
+        },
     )
+    return typed.select(*lines.columns, "usable", "eventTime", "deviceId", "signal")

@@ -196,10 +196,14 @@ def rebuild_counters(
     for the recomputed windows.
     """
     use_utc(spark)
+    # The recomputed counters are small (one row per campaign window); keeping
+    # them in a checkpoint lets the merge and the result reuse them without
+    # parsing the topic again.
     fresh = (
         campaign_views_table(messages, campaigns)
         .withColumn("time_updated", F.current_timestamp())
         .withColumn("window_hour", F.floor(F.col("window_time") / 3600000).cast("bigint"))
+        .checkpoint(eager=True)
     )
     existing = _read_or_empty(spark, table, COUNTER_SCHEMA)
     hours = fresh.select("window_hour").distinct()
