@@ -67,13 +67,25 @@ def odd() -> str:
     return os.path.join(data_dir(), "odd")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_views(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    con = duck_views(odd)
     yield con
     con.close()

@@ -146,3 +146,10 @@ CASES = {
 def test_matches_reference_sql(name, spark, sf001, duck_sf001):
     job, sql, columns = CASES[name]
     assert_same(job(spark, sf001), duck_sf001, sql, columns)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(name, spark, odd, duck_odd):
+    """The same comparison on tables with nulls, repeated rows and repeated keys."""
+    job, sql, columns = CASES[name]
+    assert_same(job(spark, odd), duck_odd, sql, columns)
