@@ -2,6 +2,7 @@
 
 Each micro-batch is parsed once (and kept for the two writes below), then:
 
+* valid events go to the clean table ``events/`` with their seven typed fields;
 * invalid messages go to the quarantine ``rejects/`` with their reason;
 * views are counted per (tick, campaign, window), one row per ad first so that a
   hot ad is one row per window before the lookup join, and written to
@@ -34,6 +35,7 @@ from streamtally.plans.ads import (
     parsed_messages,
     registry_from_first_ticks,
 )
+from streamtally.functions.payloads import AD_FIELDS
 from streamtally.functions.time import epoch_window_start
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table, read_table_stream
@@ -92,6 +94,11 @@ class CounterSink:
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             _overwrite_partitions(rejects, f"{self.root}/rejects", "batch_id")
+            events = parsed.where(F.col("reason").isNull()).select(
+                "topic", "partition", "offset", "broker_ts", *AD_FIELDS,
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            _overwrite_partitions(events, f"{self.root}/events", "batch_id")
             views = parsed.where(F.col("reason").isNull() & (F.col("event_type") == "view"))
             views = views.withColumn("window_time", epoch_window_start("event_time"))
             per_ad = views.groupBy("tick", "ad_id", "window_time").agg(F.count(F.lit(1)).alias("n"))
@@ -142,6 +149,24 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return per_tick.withColumn("seen_count", F.sum("added").over(w))
 
 
+def events(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table of valid ad events written by the pipeline under ``root``."""
+    schema = T.StructType(
+        [
+            T.StructField("topic", T.StringType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("broker_ts", T.TimestampType()),
+        ]
+        + [
+            T.StructField(name, T.LongType() if name == "event_time" else T.StringType())
+            for name in AD_FIELDS
+        ]
+        + [T.StructField("batch_id", T.LongType())]
+    )
+    return _read_or_empty(spark, f"{root.rstrip('/')}/events", schema)
+
+
 def rejects(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(
         [
@@ -229,6 +254,20 @@ def ad_counter_rebuild_into(spark: SparkSession, folder: str, table: str) -> Dat
     )
 
 
+def ad_events_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table of valid ad events, as the streaming pipeline writes it."""
+    root = new_run_folder(spark, "ad_events_parsed")
+    run_counter_stream(spark, folder, root)
+    return events(spark, root).drop("batch_id")
+
+
+def ad_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of unparseable ad messages, as the streaming pipeline writes it."""
+    root = new_run_folder(spark, "ad_rejects")
+    run_counter_stream(spark, folder, root)
+    return rejects(spark, root).drop("batch_id")
+
+
 def ad_window_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's window list as the streaming pipeline registers it."""
     root = new_run_folder(spark, "ad_window_registry")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.plans.devices import readings, window_counts
+from streamtally.plans.devices import readings, typed_lines, window_counts
 from streamtally.plans.words import occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table_stream
@@ -84,3 +84,15 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     result = word_count_running_stream(spark, folder)
     run_complete(result, root)
     return latest_snapshot(spark, root, result.schema)
+
+
+def device_activity_processing_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Device counts in sliding windows of the processing time, from a complete-mode
+    stream; the landing time of a line's file is the batch clock that stamps it."""
+    use_utc(spark)
+    root = new_run_folder(spark, "device_activity_processing_time")
+    lines = read_table_stream(spark, folder, "device_lines")
+    stamped = typed_lines(lines).where("usable").withColumn("processing_time", F.col("landed_at"))
+    result = window_counts(stamped, "processing_time")
+    run_complete(result, root)
+    return latest_snapshot(spark, root, result.schema)
