@@ -6,10 +6,10 @@ it belongs to and summed again. Per-tick counts are pre-aggregated map-side, so
 hot key costs at most one row per tick before the spread.
 
 Dense snapshots (every key ever seen, at every tick, even when idle) are built as
-a running sum over each key's ticks: a delta of ``+n`` where a count enters and,
-for a finite window, ``-n`` where it leaves, plus a zero row for every tick from
-the key's first tick to the last tick. A key's run holds at most one row per tick,
-so a hot key cannot overload one task however many records it has.
+a running sum over each key's change points: a delta of ``+n`` where a count
+enters and, for a finite window, ``-n`` where it leaves. A key's run holds at most
+two rows per tick, so a hot key cannot overload one task however many records it
+has; the dense rows are produced last, by expanding each change point.
 """
 
 from __future__ import annotations
@@ -62,26 +62,34 @@ def dense_running_sum(
 
     With ``length`` the sum covers the last ``length`` ticks only and falls to 0
     once a key is idle that long; without it the sum is all-time.
+
+    The sum only changes where a count enters (its tick) or leaves (its tick plus
+    ``length``), so it is computed at those change points alone, and each change
+    point is then expanded over the ticks up to the next one. The expansion, the
+    only step as large as the output, runs spread over all shuffle partitions and
+    is followed by no shuffle.
     """
     out_col = out_col or value_col
-    firsts = per_tick.groupBy(*keys).agg(F.min(tick_col).alias("_first"))
-    grid = firsts.select(
-        *keys,
-        F.explode(F.sequence(F.col("_first"), last_tick)).alias(tick_col),
-        F.lit(0).cast("bigint").alias("_d"),
-    )
     enter = per_tick.select(*keys, tick_col, F.col(value_col).cast("bigint").alias("_d"))
-    parts = [grid, enter]
+    deltas = enter
     if length is not None:
         leave = per_tick.where(F.col(tick_col) + length <= last_tick).select(
             *keys,
             (F.col(tick_col) + length).alias(tick_col),
             (-F.col(value_col)).cast("bigint").alias("_d"),
         )
-        parts.append(leave)
-    deltas = parts[0]
-    for p in parts[1:]:
-        deltas = deltas.unionByName(p)
-    net = deltas.repartition(*keys).groupBy(*keys, tick_col).agg(F.sum("_d").alias("_d"))
-    w = Window.partitionBy(*keys).orderBy(tick_col).rowsBetween(Window.unboundedPreceding, 0)
-    return net.select(*keys, tick_col, F.sum("_d").over(w).alias(out_col))
+        deltas = deltas.unionByName(leave)
+    changes = deltas.groupBy(*keys, tick_col).agg(F.sum("_d").alias("_d"))
+    w = Window.partitionBy(*keys).orderBy(tick_col)
+    points = changes.select(
+        *keys,
+        tick_col,
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(out_col),
+        F.coalesce(F.lead(tick_col).over(w) - 1, last_tick).alias("_until"),
+    )
+    partitions = int(per_tick.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(partitions).select(
+        *keys,
+        F.explode(F.sequence(F.col(tick_col), F.col("_until"))).alias(tick_col),
+        out_col,
+    )

@@ -1,10 +1,18 @@
-"""Compare a Spark DataFrame with DuckDB rows as multisets."""
+"""Compare a Spark DataFrame with DuckDB rows as multisets.
+
+Spark writes its rows to a Parquet folder; DuckDB reads them next to the
+reference result and counts the rows found on one side only (``EXCEPT ALL``).
+Timestamps are compared as epoch microseconds and floating-point values rounded
+to six decimals.
+"""
 
 from __future__ import annotations
 
 import collections
 import datetime as dt
 import math
+import tempfile
+import uuid
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -22,8 +30,6 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, bool):
-        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
@@ -33,27 +39,39 @@ def rows_of_spark(df, columns):
     return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
 
 
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
+def diff(spark_rows, other_rows, limit=5):
+    a = collections.Counter(spark_rows)
+    b = collections.Counter(other_rows)
+    return list((a - b).elements())[:limit], list((b - a).elements())[:limit]
 
 
-def diff(spark_rows, duck_rows, limit=5):
-    a = collections.Counter(spark_rows)
-    b = collections.Counter(duck_rows)
-    only_spark = list((a - b).elements())[:limit]
-    only_duck = list((b - a).elements())[:limit]
-    return only_spark, only_duck
+def _normalised(con, relation_sql, columns):
+    rel = con.sql(relation_sql)
+    types = dict(zip(rel.columns, [str(t).upper() for t in rel.types]))
+    exprs = []
+    for c in columns:
+        kind = types[c]
+        q = f'"{c}"'
+        if kind.startswith("TIMESTAMP"):
+            exprs.append(f"epoch_us({q}) AS {q}")
+        elif kind in ("DOUBLE", "FLOAT", "REAL") or kind.startswith("DECIMAL"):
+            exprs.append(f"round(CAST({q} AS DOUBLE), 6) AS {q}")
+        else:
+            exprs.append(q)
+    return f"SELECT {', '.join(exprs)} FROM ({relation_sql})"
 
 
 def assert_same(df, con, sql, columns=None):
     columns = columns or df.columns
-    s = rows_of_spark(df, columns)
-    d = rows_of_duck(con, sql, columns)
-    only_spark, only_duck = diff(s, d)
-    assert not only_spark and not only_duck, (
-        f"{len(s)} spark rows vs {len(d)} reference rows\n"
-        f"only in spark: {only_spark}\nonly in reference: {only_duck}"
+    folder = f"{tempfile.gettempdir()}/compare-{uuid.uuid4().hex}"
+    df.select(*columns).write.parquet(folder)
+    ours = _normalised(con, f"SELECT * FROM read_parquet('{folder}/*.parquet')", columns)
+    reference = _normalised(con, sql, columns)
+    only_ours = con.sql(f"({ours}) EXCEPT ALL ({reference})").limit(5).fetchall()
+    only_reference = con.sql(f"({reference}) EXCEPT ALL ({ours})").limit(5).fetchall()
+    n_ours = con.sql(f"SELECT count(*) FROM ({ours})").fetchall()[0][0]
+    n_reference = con.sql(f"SELECT count(*) FROM ({reference})").fetchall()[0][0]
+    assert not only_ours and not only_reference and n_ours == n_reference, (
+        f"{n_ours} rows vs {n_reference} reference rows\n"
+        f"only in ours: {only_ours}\nonly in reference: {only_reference}"
     )
