@@ -45,3 +45,17 @@ def land(dst: str, name: str, piece: pa.Table, index: int) -> str:
     stamp = 1_700_000_000 + index
     os.utime(path, (stamp, stamp))
     return path
+
+
+def pieces_per_tick(src: str, name: str, time_col: str, ticks: int) -> list[pa.Table]:
+    """The rows of the first ``ticks`` 2-second ticks of table ``name``, one table per tick."""
+    table = pq.read_table(f"{src}/{name}.parquet").sort_by([(time_col, "ascending")])
+    micros = pc.cast(pc.cast(table[time_col], pa.timestamp("us")), pa.int64()).to_pylist()
+    pieces, start = [], 0
+    for i in range(1, len(micros) + 1):
+        if i == len(micros) or micros[i] // 2_000_000 != micros[start] // 2_000_000:
+            pieces.append(table.slice(start, i - start))
+            start = i
+            if len(pieces) == ticks:
+                break
+    return pieces
