@@ -17,6 +17,10 @@ point; the watermark delay is generous so that no occurrence is dropped as late.
 
 The state store is RocksDB, which the processor API requires; the job sets the
 provider on the session before it starts.
+
+``fold_stream`` keeps a user-chosen state per word with ``applyInPandasWithState``:
+each micro-batch's counts of a word are folded into it tick by tick with a
+user-supplied function.
 """
 
 from __future__ import annotations
@@ -28,9 +32,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from streamtally.functions.time import TICK_MS, tick_of
+from streamtally.operators.fold import running_sum
 from streamtally.plans.words import IDLE_TICKS, occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table, read_table_stream
@@ -158,3 +164,45 @@ def word_state_seeded(spark: SparkSession, folder: str) -> DataFrame:
     seeds = read_table(spark, folder, "initial_counts")
     root = new_run_folder(spark, "word_state_seeded")
     return run_running_totals(spark, folder, root, seeds=seeds)
+
+
+# ---------------------------------------------------------------- user folds
+
+
+def fold_stream(
+    spark: SparkSession,
+    folder: str,
+    fold=None,
+    state_type: str = "bigint",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Fold each word's per-tick counts of every micro-batch into its state with
+    ``fold(state, value)`` and emit ``(tick, word, state)`` for every tick that
+    gave the word new values. The default fold is a running sum.
+
+    Within a batch a word's values are first combined per tick, so the fold is
+    called once per (word, tick), however many occurrences the tick holds.
+    """
+    fold = fold or running_sum
+    use_utc(spark)
+    messages = read_table_stream(spark, folder, "text_messages", max_files_per_trigger)
+    occ = occurrences(text_lines(messages)).select("word", "tick")
+
+    def fold_word(key, batches, group_state):
+        ticks = pd.concat(list(batches), ignore_index=True).groupby("tick").size().sort_index()
+        state = group_state.get[0] if group_state.exists else None
+        out_ticks, out_states = [], []
+        for tick, value in ticks.items():
+            state = fold(state, int(value))
+            out_ticks.append(int(tick))
+            out_states.append(state)
+        group_state.update((state,))
+        yield pd.DataFrame({"tick": out_ticks, "word": key[0], "state": out_states})
+
+    return occ.groupBy("word").applyInPandasWithState(
+        fold_word,
+        outputStructType=f"tick bigint, word string, state {state_type}",
+        stateStructType=f"state {state_type}",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

@@ -155,3 +155,14 @@ def test_row_writer_declines_an_epoch_it_already_took(tmp_path):
     failing.close(RuntimeError("made-up failure for the test"))
     assert (tmp_path / "epoch=5" / "part-00001.error").exists()
     assert not (tmp_path / "epoch=5" / "part-00001.jsonl").exists()
+
+
+def test_fold_stream_matches_table_over_several_batches(spark, sf001, tmp_path, root):
+    landed = str(tmp_path)
+    for i, piece in enumerate(cut_table(sf001, "text_messages", "broker_ts", 3)):
+        land(landed, "text_messages", piece, i)
+    stream = state.fold_stream(spark, landed, max_files_per_trigger=1)
+    from streamtally.streaming.landed import run_to_table
+
+    got = run_to_table(stream, root)
+    same_rows(got, words.word_count_custom_fold(spark, sf001))
