@@ -283,9 +283,12 @@ def ad_campaign_views_watermarked(
     minus ``delay_ms``; a view whose window ended at or before it is dropped.
     """
     messages, campaigns = _load(spark, folder)
-    views = view_events(messages)
-    marks = watermark_per_tick(views, "event_time")
-    per_ad = views.groupBy("tick", "ad_id", "window_time").agg(F.count(F.lit(1)).alias("n"))
+    # One pass over the parsed views gives both the counts and each tick's
+    # greatest event time, from which the watermark is derived.
+    per_ad = view_events(messages).groupBy("tick", "ad_id", "window_time").agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_time").alias("_latest")
+    )
+    marks = watermark_per_tick(per_ad, "_latest")
     kept = per_ad.join(marks, on="tick", how="left").where(
         F.col("watermark_base").isNull()
         | (F.col("window_time") + WINDOW_MS > F.col("watermark_base") - delay_ms)

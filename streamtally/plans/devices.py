@@ -127,10 +127,14 @@ def device_activity_watermarked(
     for a window only if the window ends after the greatest earlier event time
     minus ``delay_s``."""
     rows = readings(_lines(spark, folder)).withColumn("tick", tick_of("landed_at"))
-    marks = watermark_per_tick(rows, "eventTime")
-    spread = windowed(rows, "eventTime").join(marks, on="tick", how="left")
-    kept = spread.where(
+    # One pass gives the per-window counts of each tick and the tick's greatest
+    # event time, from which the watermark is derived.
+    per_tick = windowed(rows, "eventTime").groupBy("tick", "window_start", "window_end", "deviceId").agg(
+        F.count(F.lit(1)).alias("n"), F.max("eventTime").alias("_latest")
+    )
+    marks = watermark_per_tick(per_tick, "_latest")
+    kept = per_tick.join(marks, on="tick", how="left").where(
         F.col("watermark_base").isNull()
         | (F.col("window_end") > F.col("watermark_base") - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))
     )
-    return kept.groupBy("window_start", "window_end", "deviceId").agg(F.count(F.lit(1)).alias("n"))
+    return kept.groupBy("window_start", "window_end", "deviceId").agg(F.sum("n").alias("n"))
