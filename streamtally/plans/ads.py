@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from streamtally.functions.payloads import AD_FIELDS, parse_ad_messages
 from streamtally.functions.time import epoch_millis, epoch_window_start, tick_of
 from streamtally.operators.lookups import UNKNOWN, join_with_default
-from streamtally.operators.ranking import rank_within
 from streamtally.operators.sketches import merged_estimate, sketch_per_group
 from streamtally.operators.ticks import tick_range
 from streamtally.operators.watermark import watermark_per_tick

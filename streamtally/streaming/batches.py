@@ -120,3 +120,18 @@ def batch_partition_profile(spark: SparkSession, folder: str, partitions: int =
     stream = read_table_stream(spark, folder, "text_messages")
     run_per_batch(stream, partition_profile(partitions), root)
     return batch_results(spark, root, "tick bigint, partitions bigint, rows bigint, batch_id bigint")
+
+
+def console_preview(stream: DataFrame, rows: int = 10, every: str = "2 seconds"):
+    """Print up to ``rows`` rows of every micro-batch's result, as a live preview.
+
+    Returns the running query; the console sink collects each batch's first rows
+    to the driver, so it is meant for watching a job, not for delivering it.
+    """
+    return (
+        stream.writeStream.format("console")
+        .option("numRows", int(rows))
+        .option("truncate", "false")
+        .trigger(processingTime=every)
+        .start()
+    )
