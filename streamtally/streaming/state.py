@@ -1,7 +1,7 @@
 """Keyed state per word: a running total for every occurrence, as a stream.
 
-``RunningTotals`` is a ``StatefulProcessor`` for ``transformWithStateInPandas``,
-keyed by word. It keeps ``(total, last_tick)`` and, for every occurrence of the
+``RunningTotals`` is a ``StatefulProcessor`` for ``transformWithState``, keyed
+by word. It keeps ``(total, last_tick)`` and, for every occurrence of the
 word in a micro-batch (in arrival order: broker time, partition, offset, token
 position), adds one and emits the new total. Options:
 
@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -47,12 +47,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ORDER = ["broker_ts", "partition", "offset", "pos"]
 OUTPUT = "topic string, partition int, offset bigint, pos int, tick bigint, word string, total bigint"
-STATE = "total long, last_tick long"
+STATE = "total long, last_tick long, timer_at long"
 WATERMARK_DELAY = "10 minutes"
 
 
 class RunningTotals(StatefulProcessor):
-    """Per-occurrence running totals of one word, with optional seeds and idle resets."""
+    """Per-occurrence running totals of one word, with optional seeds and idle resets.
+
+    Works on rows (``transformWithState``): most words have a handful of
+    occurrences per micro-batch, so plain rows cost less than a pandas frame per
+    word. The state holds the total, the last tick that touched the word and the
+    time of its eviction timer, so moving the timer needs no timer listing.
+    """
 
     def __init__(self, idle_ticks: int | None = None, seed_tick: int | None = None):
         self.idle_ticks = idle_ticks
@@ -62,38 +68,36 @@ class RunningTotals(StatefulProcessor):
         self.handle = handle
         self.count = handle.getValueState("count", STATE)
 
-    def _arm_eviction(self, last_tick: int) -> None:
-        if self.idle_ticks is None:
-            return
-        for old in self.handle.listTimers():
-            self.handle.deleteTimer(old)
-        self.handle.registerTimer((last_tick + self.idle_ticks + 1) * TICK_MS)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        seed = int(initialState["n"].iloc[0])
-        self.count.update((seed, self.seed_tick))
-        if self.seed_tick is not None:
-            self._arm_eviction(self.seed_tick)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(ORDER, kind="stable")
-        total, last = (0, None)
-        if self.count.exists():
-            total, last = self.count.get()
-        totals = []
-        for tick in batch["tick"].tolist():
-            if self.idle_ticks is not None and last is not None and tick - last > self.idle_ticks:
+    def _move_timer(self, last_tick: int | None, timer_at: int | None) -> int | None:
+        if self.idle_ticks is None or last_tick is None:
+            return timer_at
+        due = (last_tick + self.idle_ticks + 1) * TICK_MS
+        if due != timer_at:
+            if timer_at is not None:
+                self.handle.deleteTimer(timer_at)
+            self.handle.registerTimer(due)
+        return due
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        timer_at = self._move_timer(self.seed_tick, None)
+        self.count.update((int(initialState.n), self.seed_tick, timer_at))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        ordered = sorted(rows, key=lambda r: (r.broker_ts, r.partition, r.offset, r.pos))
+        stored = self.count.get()
+        total, last, timer_at = stored if stored is not None else (0, None, None)
+        out = []
+        for r in ordered:
+            if self.idle_ticks is not None and last is not None and r.tick - last > self.idle_ticks:
                 total = 0
             total += 1
-            last = tick if last is None else max(last, tick)
-            totals.append(total)
-        self.count.update((total, last))
-        self._arm_eviction(last)
-        out = batch[["topic", "partition", "offset", "pos", "tick", "word"]].copy()
-        out["total"] = totals
-        yield out
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            last = r.tick if last is None else max(last, r.tick)
+            out.append(Row(topic=r.topic, partition=r.partition, offset=r.offset, pos=r.pos,
+                           tick=r.tick, word=r.word, total=total))
+        self.count.update((total, last, self._move_timer(last, timer_at)))
+        return iter(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.count.clear()
         return iter([])
 
@@ -117,7 +121,7 @@ def running_totals_stream(
     initial = None
     if seeds is not None:
         initial = seeds.select("word", F.col("n").cast("bigint").alias("n")).groupBy("word")
-    return occ.groupBy("word").transformWithStateInPandas(
+    return occ.groupBy("word").transformWithState(
         statefulProcessor=RunningTotals(idle_ticks, seed_tick),
         outputStructType=OUTPUT,
         outputMode="Append",
