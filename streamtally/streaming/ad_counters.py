@@ -87,7 +87,13 @@ class CounterSink:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_messages(batch).persist()
+        # Keep the batch's parse for the three writes below; the raw payload is
+        # only needed for rejects, so valid rows are cached without it.
+        parsed = parsed_messages(batch)
+        parsed = parsed.select(
+            *[c for c in parsed.columns if c not in ("key", "value")],
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        ).persist()
         try:
             rejects = parsed.where(F.col("reason").isNotNull()).select(
                 "topic", "partition", "offset", "broker_ts", "value", "reason",
