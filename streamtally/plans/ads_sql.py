@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ad jobs, over views named after the landed tables.
+"""Expected-result SQL (DuckDB) for the ad jobs, over views named after the landed tables.
 
 Each constant states, independently of the Spark code, what one job returns; the
 tests run it on DuckDB and compare the rows.

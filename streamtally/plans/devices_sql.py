@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the device jobs."""
+"""Expected-result SQL (DuckDB) for the device jobs."""
 
 DEVICE_READINGS_CTE = """
 WITH typed AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feed jobs."""
+"""Expected-result SQL (DuckDB) for the feed jobs."""
 
 TOPIC_MESSAGE_VALUES_SQL = """
 SELECT topic, "partition", "offset", broker_ts, CAST(floor(epoch_ms(broker_ts) / 2000) AS BIGINT) AS tick,

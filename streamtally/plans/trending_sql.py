@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the trending-hashtag jobs."""
+"""Expected-result SQL (DuckDB) for the trending-hashtag jobs."""
 
 STATUS_TAGS_CTE = """
 WITH st AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the word-count jobs over the text topic."""
+"""Expected-result SQL (DuckDB) for the word-count jobs over the text topic."""
 
 # Tokens of every line: split at single spaces, leading and inner empty tokens
 # kept, trailing ones dropped; '' gives one empty token, an all-space line none.

@@ -1,7 +1,7 @@
 """Compare a Spark DataFrame with DuckDB rows as multisets.
 
 Spark writes its rows to a Parquet folder; DuckDB reads them next to the
-reference result and counts the rows found on one side only (``EXCEPT ALL``).
+expected result and counts the rows found on one side only (``EXCEPT ALL``).
 Timestamps are compared as epoch microseconds and floating-point values rounded
 to six decimals.
 """
@@ -66,12 +66,12 @@ def assert_same(df, con, sql, columns=None):
     folder = f"{tempfile.gettempdir()}/compare-{uuid.uuid4().hex}"
     df.select(*columns).write.parquet(folder)
     ours = _normalised(con, f"SELECT * FROM read_parquet('{folder}/*.parquet')", columns)
-    reference = _normalised(con, sql, columns)
-    only_ours = con.sql(f"({ours}) EXCEPT ALL ({reference})").limit(5).fetchall()
-    only_reference = con.sql(f"({reference}) EXCEPT ALL ({ours})").limit(5).fetchall()
+    expected = _normalised(con, sql, columns)
+    only_ours = con.sql(f"({ours}) EXCEPT ALL ({expected})").limit(5).fetchall()
+    only_expected = con.sql(f"({expected}) EXCEPT ALL ({ours})").limit(5).fetchall()
     n_ours = con.sql(f"SELECT count(*) FROM ({ours})").fetchall()[0][0]
-    n_reference = con.sql(f"SELECT count(*) FROM ({reference})").fetchall()[0][0]
-    assert not only_ours and not only_reference and n_ours == n_reference, (
-        f"{n_ours} rows vs {n_reference} reference rows\n"
-        f"only in ours: {only_ours}\nonly in reference: {only_reference}"
+    n_expected = con.sql(f"SELECT count(*) FROM ({expected})").fetchall()[0][0]
+    assert not only_ours and not only_expected and n_ours == n_expected, (
+        f"{n_ours} rows vs {n_expected} expected rows\n"
+        f"only in ours: {only_ours}\nonly expected: {only_expected}"
     )

@@ -1,4 +1,4 @@
-"""Every exact job against its reference SQL on DuckDB, at scale factor 0.01."""
+"""Every exact job against its expected-result SQL on DuckDB, at scale factor 0.01."""
 
 from __future__ import annotations
 
@@ -143,13 +143,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf001, duck_sf001):
+def test_matches_expected_sql(name, spark, sf001, duck_sf001):
     job, sql, columns = CASES[name]
     assert_same(job(spark, sf001), duck_sf001, sql, columns)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(name, spark, odd, duck_odd):
+def test_matches_expected_sql_on_odd_rows(name, spark, odd, duck_odd):
     """The same comparison on tables with nulls, repeated rows and repeated keys."""
     job, sql, columns = CASES[name]
     assert_same(job(spark, odd), duck_odd, sql, columns)
