@@ -148,3 +148,18 @@ def test_created_at_layouts(spark, created, expected):
         got = got.astimezone(dt.timezone.utc).replace(tzinfo=None) if got.tzinfo else got
     assert got == expected
     assert row.deviceId == 7 and row.signal is None
+
+
+def test_status_json_writes_nulls_and_utc_millis(spark):
+    import json
+
+    from streamtally.plans.feeds import status_json
+
+    # A status made up for the test, with no language and no text.
+    created = dt.datetime(2026, 3, 2, 8, 0, 1, 27000, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame(
+        [(7, created, "user_x", None, None)],
+        "status_id bigint, created_at timestamp, user_handle string, lang string, text string",
+    )
+    value = json.loads(status_json(df).first().value)
+    assert value == {"id": 7, "created_at": "2026-03-02T08:00:01.027Z", "user": "user_x", "lang": None, "text": None}

@@ -88,3 +88,15 @@ def test_tokens_match_the_split_rule(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got = {r.i: r.t for r in df.select("i", tokens("line").alias("t")).collect()}
     assert [got[i] for i in range(len(lines))] == [split_like_the_jvm(s) for s in lines]
+
+
+def test_republication_sends_every_status_row_copies_times(spark, odd):
+    from streamtally.streaming.landed import status_republish
+
+    statuses = spark.read.parquet(f"{odd}/status_feed.parquet")
+    published = status_republish(spark, odd, copies=3)
+    assert published.count() == 3 * statuses.count()
+    per_status = published.groupBy("status_id").agg(F.count(F.lit(1)).alias("c"), F.countDistinct("copy").alias("d"))
+    expected = statuses.groupBy("status_id").agg((F.count(F.lit(1)) * 3).alias("c"))
+    same(per_status.select("status_id", "c"), expected, ["status_id", "c"])
+    assert per_status.where(F.col("d") != 3).count() == 0
