@@ -5,10 +5,11 @@ including it, in a total order (arrival time, then any tie-break columns). A
 streaming job keeps this as keyed state; on a table the same rows come from a
 two-level prefix sum that never sends all of a key's records to one task:
 
-1. count each key's occurrences per tick (pre-aggregated map-side);
-2. prefix-sum those per-tick counts along each key's ticks: one row per tick, so
-   a key's run is bounded by the number of ticks, not by its record count;
-3. number the occurrences within each (key, tick) and add the prefix.
+1. count each key's occurrences per short chunk of arrival time (100 ms by
+   default; pre-aggregated map-side);
+2. prefix-sum those chunk counts along each key's chunks: at most one row per
+   chunk, so a key's run is bounded by the time span, not by its record count;
+3. number the occurrences within each (key, chunk) and add the prefix.
 
 Optional seeds start a key's total from a given count, and an idle limit forgets
 a key (seed included) when it reappears more than ``idle_ticks`` after it was last
@@ -59,10 +60,22 @@ def running_totals(
     idle_ticks: int | None = None,
     seed_tick: Column | None = None,
     total_col: str = "total",
+    time_col: str = "broker_ts",
+    chunk_ms: int = 100,
 ) -> DataFrame:
     """Add ``total_col`` to every occurrence: its key's running count in the order
-    ``(tick_col, *order_cols)``, starting from the key's seed if one is given."""
-    per_tick = occurrences.groupBy(key, tick_col).agg(F.count(F.lit(1)).alias("_c"))
+    ``order_cols`` (which starts with ``time_col``), starting from the key's seed
+    if one is given.
+
+    Occurrences are numbered within chunks of ``chunk_ms`` of ``time_col`` (a
+    divisor of the tick length), so one task numbers at most one key's
+    occurrences of ``chunk_ms``; the chunk counts are prefix-summed along each
+    key's chunks, whose number is bounded by the time span, not the data.
+    """
+    chunk = F.floor(F.unix_micros(time_col) / F.lit(chunk_ms * 1000.0)).cast("bigint")
+    staged = occurrences.withColumn("_chunk", chunk)
+    per_chunk = staged.groupBy(key, tick_col, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    per_tick = per_chunk.groupBy(key, tick_col).agg(F.sum("_c").alias("_c"))
     seed_col = None
     if seeds is not None:
         seed_col = "_seed"
@@ -72,25 +85,27 @@ def running_totals(
             how="left",
         )
     sessions = key_sessions(per_tick, key, idle_ticks, tick_col, seed_col, seed_tick)
-    w_sess = (
-        Window.partitionBy(key, "_sess")
-        .orderBy(tick_col)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     base = F.lit(0).cast("bigint")
     if seed_col is not None:
         base = F.when((F.col("_sess") == 0) & F.col(seed_col).isNotNull(), F.col(seed_col)).otherwise(
             base
         )
-    prefix = sessions.select(
+    tick_info = sessions.select(key, tick_col, "_sess", base.alias("_base"))
+    chunks = per_chunk.join(tick_info, on=[key, tick_col], how="inner")
+    w_sess = (
+        Window.partitionBy(key, "_sess")
+        .orderBy("_chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prefix = chunks.select(
         key,
-        tick_col,
-        (base + F.coalesce(F.sum("_c").over(w_sess), F.lit(0).cast("bigint"))).alias("_before"),
+        "_chunk",
+        (F.col("_base") + F.coalesce(F.sum("_c").over(w_sess), F.lit(0).cast("bigint"))).alias("_before"),
     )
-    w_rec = Window.partitionBy(key, tick_col).orderBy(*order_cols)
-    numbered = occurrences.withColumn("_rn", F.row_number().over(w_rec))
-    joined = numbered.join(prefix, on=[key, tick_col], how="inner")
-    return joined.withColumn(total_col, F.col("_before") + F.col("_rn")).drop("_before", "_rn")
+    w_rec = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
+    numbered = staged.withColumn("_rn", F.row_number().over(w_rec))
+    joined = numbered.join(prefix, on=[key, "_chunk"], how="inner")
+    return joined.withColumn(total_col, F.col("_before") + F.col("_rn")).drop("_before", "_rn", "_chunk")
 
 
 def idle_resets(
