@@ -25,26 +25,30 @@ from pyspark.sql import functions as F
 
 
 def key_sessions(
-    per_tick: DataFrame,
+    rows: DataFrame,
     key: str,
     idle_ticks: int | None,
-    tick_col: str = "tick",
+    order_col: str = "tick",
     seed_col: str | None = None,
     seed_tick: Column | None = None,
+    tick_col: str | None = None,
 ) -> DataFrame:
-    """Number each key's runs of activity (``_sess``) along its ticks.
+    """Number each key's runs of activity (``_sess``) along its rows in ``order_col`` order.
 
-    A new run starts when a key reappears more than ``idle_ticks`` after the tick
-    that last touched it. A seed counts as touching its key at ``seed_tick``.
+    A new run starts when a key reappears more than ``idle_ticks`` ticks after the
+    tick that last touched it (``tick_col``, which must not decrease along
+    ``order_col``; by default the order column itself). A seed counts as touching
+    its key at ``seed_tick``.
     """
-    w = Window.partitionBy(key).orderBy(tick_col)
+    tick_col = tick_col or order_col
+    w = Window.partitionBy(key).orderBy(order_col)
     if idle_ticks is None:
-        return per_tick.withColumn("_sess", F.lit(0).cast("bigint"))
+        return rows.withColumn("_sess", F.lit(0).cast("bigint"))
     prev = F.lag(tick_col).over(w)
     if seed_col is not None and seed_tick is not None:
         prev = F.coalesce(prev, F.when(F.col(seed_col).isNotNull(), seed_tick))
     broke = F.coalesce((F.col(tick_col) - prev > idle_ticks).cast("bigint"), F.lit(0).cast("bigint"))
-    staged = per_tick.withColumn("_brk", broke)
+    staged = rows.withColumn("_brk", broke)
     return staged.withColumn(
         "_sess", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).drop("_brk")
@@ -75,32 +79,31 @@ def running_totals(
     chunk = F.floor(F.unix_micros(time_col) / F.lit(chunk_ms * 1000.0)).cast("bigint")
     staged = occurrences.withColumn("_chunk", chunk)
     per_chunk = staged.groupBy(key, tick_col, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
-    per_tick = per_chunk.groupBy(key, tick_col).agg(F.sum("_c").alias("_c"))
     seed_col = None
     if seeds is not None:
         seed_col = "_seed"
-        per_tick = per_tick.join(
+        per_chunk = per_chunk.join(
             seeds.select(F.col(key), F.col(seed_value_col).cast("bigint").alias(seed_col)),
             on=key,
             how="left",
         )
-    sessions = key_sessions(per_tick, key, idle_ticks, tick_col, seed_col, seed_tick)
+    # Ticks never decrease along a key's chunks, so idle gaps can be found on the
+    # chunk rows themselves; both windows below share one partitioning by key.
+    sessions = key_sessions(per_chunk, key, idle_ticks, "_chunk", seed_col, seed_tick, tick_col)
     base = F.lit(0).cast("bigint")
     if seed_col is not None:
         base = F.when((F.col("_sess") == 0) & F.col(seed_col).isNotNull(), F.col(seed_col)).otherwise(
             base
         )
-    tick_info = sessions.select(key, tick_col, "_sess", base.alias("_base"))
-    chunks = per_chunk.join(tick_info, on=[key, tick_col], how="inner")
     w_sess = (
         Window.partitionBy(key, "_sess")
         .orderBy("_chunk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    prefix = chunks.select(
+    prefix = sessions.select(
         key,
         "_chunk",
-        (F.col("_base") + F.coalesce(F.sum("_c").over(w_sess), F.lit(0).cast("bigint"))).alias("_before"),
+        (base + F.coalesce(F.sum("_c").over(w_sess), F.lit(0).cast("bigint"))).alias("_before"),
     )
     w_rec = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
     numbered = staged.withColumn("_rn", F.row_number().over(w_rec))
