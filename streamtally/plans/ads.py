@@ -307,3 +307,18 @@ def ad_distinct_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     return est.select(
         "campaign_id", "window_time", F.greatest(F.col("estimate"), F.lit(1.0)).alias("users_estimate")
     )
+
+
+def ad_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected ad messages per topic and reason, with first and last arrival: the
+    quarantine at a glance, to tell a producer bug from occasional noise."""
+    messages, _ = _load(spark, folder)
+    return (
+        rejects(messages)
+        .groupBy("topic", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("broker_ts").alias("first_arrival"),
+            F.max("broker_ts").alias("last_arrival"),
+        )
+    )

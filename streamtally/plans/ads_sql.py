@@ -136,3 +136,8 @@ SELECT campaign_id, window_time, first_tick,
        row_number() OVER (PARTITION BY campaign_id ORDER BY first_tick DESC, window_time DESC) AS position
 FROM first
 """
+
+REJECT_SUMMARY_SQL = AD_EVENTS_CTE + """
+SELECT topic, reason, count(*) AS messages, min(broker_ts) AS first_arrival, max(broker_ts) AS last_arrival
+FROM parsed WHERE reason IS NOT NULL GROUP BY topic, reason
+"""

@@ -12,6 +12,7 @@ from tests.compare import assert_same
 CASES = {
     "ad_events_parsed": (ads.ad_events_parsed, ads_sql.AD_EVENTS_PARSED_SQL, None),
     "ad_rejects": (ads.ad_rejects, ads_sql.AD_REJECTS_SQL, None),
+    "ad_reject_summary": (ads.ad_reject_summary, ads_sql.REJECT_SUMMARY_SQL, None),
     "ad_view_events": (ads.ad_view_events, ads_sql.AD_VIEW_EVENTS_SQL, None),
     "ad_views_enriched": (ads.ad_views_enriched, ads_sql.AD_VIEWS_ENRICHED_SQL, None),
     "ad_batch_window_counts": (ads.ad_batch_window_counts, ads_sql.BATCH_WINDOW_COUNTS_SQL, None),
