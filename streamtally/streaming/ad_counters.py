@@ -14,6 +14,8 @@ earlier output instead of adding to it: the counters are exactly-once although
 the sink runs at least once. Readers sum the deltas:
 
 * ``counters``  ``(campaign_id, window_time, seen_count, time_updated)``;
+* ``compact``   folds the deltas into a snapshot, so readers need not scan every
+                batch ever written;
 * ``registry``  each campaign's windows by first sighting, with stable ids;
 * ``history``   the running count of each window after each batch tick.
 
@@ -127,17 +129,78 @@ def deltas(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, f"{root.rstrip('/')}/deltas", DELTA_SCHEMA)
 
 
+COMPACT_SCHEMA = T.StructType(
+    [
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("window_time", T.LongType()),
+        T.StructField("seen_count", T.LongType()),
+        T.StructField("time_updated", T.TimestampType()),
+        T.StructField("first_tick", T.LongType()),
+        T.StructField("through", T.LongType()),
+    ]
+)
+
+
+def _latest_compaction(spark: SparkSession, root: str) -> tuple[DataFrame, object]:
+    """The newest compacted snapshot under ``root`` and its ``through`` batch id
+    (a scalar-subquery column; null when nothing is compacted yet)."""
+    snapshots = _read_or_empty(spark, f"{root.rstrip('/')}/compacted", COMPACT_SCHEMA)
+    through = snapshots.agg(F.max("through")).scalar()
+    return snapshots.where(F.col("through") == through), through
+
+
+def _folded(spark: SparkSession, root: str) -> DataFrame:
+    """``(campaign_id, window_time, n, time_updated, first_tick)``: the newest
+    compacted snapshot plus every delta written after it."""
+    snapshot, through = _latest_compaction(spark, root)
+    newer = deltas(spark, root).where(through.isNull() | (F.col("batch_id") > through))
+    return snapshot.select(
+        "campaign_id", "window_time", F.col("seen_count").alias("n"), "time_updated", "first_tick"
+    ).unionByName(
+        newer.select("campaign_id", "window_time", "n", "time_updated", F.col("tick").alias("first_tick"))
+    )
+
+
 def counters(spark: SparkSession, root: str) -> DataFrame:
-    """``(campaign_id, window_time, seen_count, time_updated)`` from the deltas under ``root``."""
-    return deltas(spark, root).groupBy("campaign_id", "window_time").agg(
+    """``(campaign_id, window_time, seen_count, time_updated)``: the counters under
+    ``root``, from the newest compacted snapshot and the deltas written after it."""
+    return _folded(spark, root).groupBy("campaign_id", "window_time").agg(
         F.sum("n").alias("seen_count"), F.max("time_updated").alias("time_updated")
     )
 
 
+def compact(spark: SparkSession, root: str) -> int | None:
+    """Fold all deltas under ``root`` into a new compacted snapshot and return the
+    batch id it covers through.
+
+    The snapshot is the previous one plus the deltas written after it, so readers
+    scan one snapshot and a few recent delta partitions instead of every batch
+    ever written. It is written to its own folder ``compacted/through=<id>``;
+    rerunning a compaction for the same id rewrites the same rows, so a compaction
+    interrupted and run again counts nothing twice. Older snapshots and delta
+    partitions are left for a retention job to remove.
+    """
+    newest = deltas(spark, root).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    snapshot = (
+        _folded(spark, root)
+        .groupBy("campaign_id", "window_time")
+        .agg(
+            F.sum("n").alias("seen_count"),
+            F.max("time_updated").alias("time_updated"),
+            F.min("first_tick").alias("first_tick"),
+        )
+        .checkpoint(eager=True)
+    )
+    snapshot.write.mode("overwrite").parquet(f"{root.rstrip('/')}/compacted/through={int(newest)}")
+    return int(newest)
+
+
 def registry(spark: SparkSession, root: str) -> DataFrame:
     """Each campaign's windows, newest first sighting first, with stable ids."""
-    first = deltas(spark, root).groupBy("campaign_id", "window_time").agg(
-        F.min("tick").alias("first_tick")
+    first = _folded(spark, root).groupBy("campaign_id", "window_time").agg(
+        F.min("first_tick").alias("first_tick")
     )
     return registry_from_first_ticks(first)
 
@@ -274,6 +337,16 @@ def ad_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects(spark, root).drop("batch_id")
 
 
+def ad_counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters read from a compacted snapshot: the stream counts the landed topic,
+    a compaction folds its deltas, and the counters are read back from the
+    snapshot and any later deltas."""
+    root = new_run_folder(spark, "ad_counter_compaction")
+    run_counter_stream(spark, folder, root)
+    compact(spark, root)
+    return counters(spark, root).select("campaign_id", "window_time", "seen_count", "time_updated")
+
+
 def ad_window_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's window list as the streaming pipeline registers it."""
     root = new_run_folder(spark, "ad_window_registry")

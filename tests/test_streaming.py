@@ -166,3 +166,24 @@ def test_fold_stream_matches_table_over_several_batches(spark, sf001, tmp_path,
 
     got = run_to_table(stream, root)
     same_rows(got, words.word_count_custom_fold(spark, sf001))
+
+
+def test_compaction_keeps_counts_and_can_be_rerun(spark, sf001, tmp_path, root):
+    landed = str(tmp_path)
+    copy_table(sf001, landed, "ad_campaigns")
+    pieces = cut_table(sf001, "ad_messages", "broker_ts", 3)
+    land(landed, "ad_messages", pieces[0], 0)
+    land(landed, "ad_messages", pieces[1], 1)
+    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1)
+    assert ad_counters.compact(spark, root) == 1
+    assert ad_counters.compact(spark, root) == 1
+    land(landed, "ad_messages", pieces[2], 2)
+    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1)
+
+    messages, campaigns = ads._load(spark, sf001)
+    expected = ads.campaign_views_table(messages, campaigns)
+    cols = ["campaign_id", "window_time", "seen_count"]
+    same_rows(ad_counters.counters(spark, root), expected, cols)
+    assert ad_counters.compact(spark, root) == 2
+    same_rows(ad_counters.counters(spark, root), expected, cols)
+    same_rows(ad_counters.registry(spark, root), ads.ad_window_registry(spark, sf001))
