@@ -8,6 +8,9 @@ shuffle) and writes them, with the batch's smallest and largest tick, to the
 partition ``batch_id=<id>``, replacing it if the batch is replayed. A restart
 resumes from the checkpoint and only new batches are added.
 
+``compact`` folds the batches into a snapshot, so that reports read one
+snapshot and the few batches written after it.
+
 Reports are then read from the stored counts with the same operators as the
 table forms: a tick split across two micro-batches is summed on read, and the
 counts of the last 30 or 300 ticks are re-aggregated at every tick, which is
@@ -94,17 +97,73 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+SNAPSHOT = T.StructType(
+    [
+        T.StructField("tick", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("through", T.LongType()),
+    ]
+)
+SNAPSHOT_BOUNDS = T.StructType(
+    [
+        T.StructField("lo", T.LongType()),
+        T.StructField("hi", T.LongType()),
+        T.StructField("through", T.LongType()),
+    ]
+)
+
+
+def _newest(spark: SparkSession, path: str, schema: T.StructType):
+    snapshots = _read(spark, path, schema)
+    through = snapshots.agg(F.max("through")).scalar()
+    return snapshots.where(F.col("through") == through).drop("through"), through
+
+
+def _current(spark: SparkSession, root: str, name: str, schema: T.StructType, snapshot_schema: T.StructType):
+    """Rows of the newest compacted snapshot of ``name`` plus the batches written after it."""
+    root = root.rstrip("/")
+    snapshot, through = _newest(spark, f"{root}/compacted_{name}", snapshot_schema)
+    newer = _read(spark, f"{root}/{name}", schema).where(
+        through.isNull() | (F.col("batch_id") > through)
+    )
+    return snapshot.unionByName(newer.drop("batch_id"))
+
+
 def stored_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(tick, key, n)`` summed over all batches written under ``root``."""
-    counts = _read(spark, f"{root.rstrip('/')}/counts", COUNTS)
+    """``(tick, key, n)`` over everything the stream wrote under ``root``."""
+    counts = _current(spark, root, "counts", COUNTS, SNAPSHOT)
     return counts.groupBy("tick", "key").agg(F.sum("n").alias("n"))
 
 
 def last_tick(spark: SparkSession, root: str):
-    bounds = _read(spark, f"{root.rstrip('/')}/bounds", BOUNDS)
+    bounds = _current(spark, root, "bounds", BOUNDS, SNAPSHOT_BOUNDS)
     return bounds.agg(F.max("hi")).scalar()
 
 
+def compact(spark: SparkSession, root: str) -> int | None:
+    """Fold the per-batch counts and bounds under ``root`` into snapshots covering
+    every batch so far; returns the batch id they cover through.
+
+    A snapshot is the previous one plus the later batches, summed per (tick, key),
+    in its own folder ``compacted_*/through=<id>``: rerunning it rewrites the
+    same rows. Older snapshots and batch partitions are left to retention.
+    """
+    root = root.rstrip("/")
+    newest = _read(spark, f"{root}/bounds", BOUNDS).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    counts = stored_counts(spark, root).checkpoint(eager=True)
+    counts.write.mode("overwrite").parquet(f"{root}/compacted_counts/through={int(newest)}")
+    bounds = _current(spark, root, "bounds", BOUNDS, SNAPSHOT_BOUNDS).agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
+    bounds.checkpoint(eager=True).write.mode("overwrite").parquet(
+        f"{root}/compacted_bounds/through={int(newest)}"
+    )
+    return int(newest)
+
+
 # ---------------------------------------------------------------- jobs
 
 

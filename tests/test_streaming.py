@@ -187,3 +187,25 @@ def test_compaction_keeps_counts_and_can_be_rerun(spark, sf001, tmp_path, root):
     assert ad_counters.compact(spark, root) == 2
     same_rows(ad_counters.counters(spark, root), expected, cols)
     same_rows(ad_counters.registry(spark, root), ads.ad_window_registry(spark, sf001))
+
+
+def test_tick_count_store_compacts_across_batches(spark, sf001, tmp_path, root):
+    from streamtally.plans import trending
+    from streamtally.streaming import tick_counts
+
+    landed = str(tmp_path)
+    pieces = cut_table(sf001, "status_feed", "received_at", 3)
+    land(landed, "status_feed", pieces[0], 0)
+    land(landed, "status_feed", pieces[1], 1)
+    source = spark.readStream.schema(read_table(spark, sf001, "status_feed").schema).option(
+        "pathGlobFilter", "status_feed*.parquet"
+    ).option("maxFilesPerTrigger", 1).parquet(landed)
+    keys, ticks = tick_counts._status_keys, tick_counts._status_ticks
+    tick_counts.run_tick_counts(source, keys, ticks, root)
+    assert tick_counts.compact(spark, root) == 1
+    land(landed, "status_feed", pieces[2], 2)
+    tick_counts.run_tick_counts(source, keys, ticks, root)
+    cols = ["tick", "position", "tag", "n"]
+    same_rows(tick_counts.top_hashtags(spark, root), trending.trending_hashtags_statuses(spark, sf001), cols)
+    assert tick_counts.compact(spark, root) == 2
+    same_rows(tick_counts.top_hashtags(spark, root), trending.trending_hashtags_statuses(spark, sf001), cols)
