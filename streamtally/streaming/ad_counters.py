@@ -84,9 +84,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 class CounterSink:
     """``foreachBatch`` sink writing per-batch counter deltas and rejects under ``root``."""
 
-    def __init__(self, campaigns: DataFrame, root: str):
+    def __init__(self, campaigns: DataFrame, root: str, keep_events: bool = True):
         self.campaigns = campaigns
         self.root = root.rstrip("/")
+        self.keep_events = keep_events
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Keep the batch's parse for the three writes below; the raw payload is
@@ -102,11 +103,12 @@ class CounterSink:
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             _overwrite_partitions(rejects, f"{self.root}/rejects", "batch_id")
-            events = parsed.where(F.col("reason").isNull()).select(
-                "topic", "partition", "offset", "broker_ts", *AD_FIELDS,
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-            _overwrite_partitions(events, f"{self.root}/events", "batch_id")
+            if self.keep_events:
+                events = parsed.where(F.col("reason").isNull()).select(
+                    "topic", "partition", "offset", "broker_ts", *AD_FIELDS,
+                    F.lit(batch_id).cast("bigint").alias("batch_id"),
+                )
+                _overwrite_partitions(events, f"{self.root}/events", "batch_id")
             views = parsed.where(F.col("reason").isNull() & (F.col("event_type") == "view"))
             views = views.withColumn("window_time", epoch_window_start("event_time"))
             per_ad = views.groupBy("tick", "ad_id", "window_time").agg(F.count(F.lit(1)).alias("n"))
@@ -257,13 +259,15 @@ def run_counter_stream(
     root: str,
     max_files_per_trigger: int | None = None,
     timeout_s: int = 3600,
+    keep_events: bool = True,
 ) -> None:
     """Count ad views from the ad topic files landed in ``folder`` into ``root``,
-    processing everything available now; rerun with the same ``root`` to resume."""
+    processing everything available now; rerun with the same ``root`` to resume.
+    ``keep_events`` also writes the clean table of valid events."""
     use_utc(spark)
     stream = read_table_stream(spark, folder, "ad_messages", max_files_per_trigger)
     campaigns = read_table(spark, folder, "ad_campaigns")
-    writer = stream.writeStream.foreachBatch(CounterSink(campaigns, root))
+    writer = stream.writeStream.foreachBatch(CounterSink(campaigns, root, keep_events))
     run_available_now(writer, f"{root.rstrip('/')}/_checkpoint", timeout_s)
 
 
@@ -271,7 +275,7 @@ def ad_campaign_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views per campaign and 10-second window, counted by the streaming pipeline
     into a fresh counter store under the shared checkpoint folder."""
     root = new_run_folder(spark, "ad_campaign_views")
-    run_counter_stream(spark, folder, root)
+    run_counter_stream(spark, folder, root, keep_events=False)
     return counters(spark, root).select("campaign_id", "window_time", "seen_count", "time_updated")
 
 
@@ -333,7 +337,7 @@ def ad_events_parsed(spark: SparkSession, folder: str) -> DataFrame:
 def ad_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of unparseable ad messages, as the streaming pipeline writes it."""
     root = new_run_folder(spark, "ad_rejects")
-    run_counter_stream(spark, folder, root)
+    run_counter_stream(spark, folder, root, keep_events=False)
     return rejects(spark, root).drop("batch_id")
 
 
@@ -342,7 +346,7 @@ def ad_counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
     a compaction folds its deltas, and the counters are read back from the
     snapshot and any later deltas."""
     root = new_run_folder(spark, "ad_counter_compaction")
-    run_counter_stream(spark, folder, root)
+    run_counter_stream(spark, folder, root, keep_events=False)
     compact(spark, root)
     return counters(spark, root).select("campaign_id", "window_time", "seen_count", "time_updated")
 
@@ -350,12 +354,12 @@ def ad_counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def ad_window_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's window list as the streaming pipeline registers it."""
     root = new_run_folder(spark, "ad_window_registry")
-    run_counter_stream(spark, folder, root)
+    run_counter_stream(spark, folder, root, keep_events=False)
     return registry(spark, root)
 
 
 def ad_counter_history(spark: SparkSession, folder: str) -> DataFrame:
     """Running seen counts after each tick, from the streaming pipeline's deltas."""
     root = new_run_folder(spark, "ad_counter_history")
-    run_counter_stream(spark, folder, root)
+    run_counter_stream(spark, folder, root, keep_events=False)
     return history(spark, root).select("tick", "campaign_id", "window_time", "added", "seen_count")
