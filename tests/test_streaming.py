@@ -209,3 +209,23 @@ def test_tick_count_store_compacts_across_batches(spark, sf001, tmp_path, root):
     same_rows(tick_counts.top_hashtags(spark, root), trending.trending_hashtags_statuses(spark, sf001), cols)
     assert tick_counts.compact(spark, root) == 2
     same_rows(tick_counts.top_hashtags(spark, root), trending.trending_hashtags_statuses(spark, sf001), cols)
+
+
+def test_user_transform_and_partition_profile_see_every_batch(spark, sf001, tmp_path, root):
+    landed = str(tmp_path)
+    for i, piece in enumerate(cut_table(sf001, "text_messages", "broker_ts", 3)):
+        land(landed, "text_messages", piece, i)
+    source = spark.readStream.schema(read_table(spark, sf001, "text_messages").schema).option(
+        "pathGlobFilter", "text_messages*.parquet"
+    ).option("maxFilesPerTrigger", 1).parquet(landed)
+    total = spark.read.parquet(f"{sf001}/text_messages.parquet").count()
+
+    batches.run_per_batch(source, lambda b: b.groupBy().count(), f"{root}/rows")
+    per_batch = batches.batch_results(spark, f"{root}/rows", "count bigint, batch_id bigint").collect()
+    assert len(per_batch) == 3 and sum(r["count"] for r in per_batch) == total
+
+    batches.run_per_batch(source, batches.partition_profile(5), f"{root}/profile")
+    profile = batches.batch_results(spark, f"{root}/profile", "batch_id bigint")
+    assert profile.agg(F.sum("rows")).first()[0] == total
+    assert profile.agg(F.max("partitions")).first()[0] <= 5
+    assert profile.select("batch_id").distinct().count() == 3
