@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Campaign given to a view whose ad has no campaign in the lookup.
 UNKNOWN = "UNKNOWN"
 
 

@@ -27,6 +27,7 @@ from streamtally.operators.watermark import watermark_per_tick
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
+# Ad windows are 10 seconds of event time; only this exact event type is a view.
 WINDOW_MS = 10000
 VIEW = "view"
 KEY = ["topic", "partition", "offset"]

@@ -24,6 +24,7 @@ from streamtally.operators.watermark import watermark_per_tick
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
+# Device windows: 20 seconds long, starting every 10 seconds.
 WINDOW = "20 seconds"
 SLIDE = "10 seconds"
 

@@ -20,6 +20,8 @@ from streamtally.operators.trailing import count_per_tick
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
+# The ad topic and its retry topic; the broker topic read by default; how many
+# times a status is republished.
 AD_TOPICS = ("ads.events", "ads.events.retry")
 DEFAULT_BROKER_TOPIC = "sensors/0"
 COPIES = 1000

@@ -24,9 +24,12 @@ from streamtally.operators.trailing import count_per_tick, trailing_window
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
+# A report covers the last 30 two-second ticks (60 s) and lists the top 10 tags.
 WINDOW_TICKS = 30
 TOP = 10
 KEY = ["topic", "partition", "offset"]
+# Report formats: a header with the number of distinct tags, then one line per
+# ranked tag with its count.
 HEADER = "Popular topics in last 60 seconds (%d total):"
 LINE = "%s (%d tweets)"
 

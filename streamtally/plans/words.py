@@ -38,6 +38,8 @@ from streamtally.sources.lookup import parse_lookup_lines
 from streamtally.sources.tables import read_table
 
 KEY = ["topic", "partition", "offset"]
+# Trailing windows of 60 s and 10 min (in 2-second ticks), the 60 s idle limit
+# of per-word state, and the partitions a batch is spread over.
 TRAILING_TICKS = 30
 LONG_TRAILING_TICKS = 300
 IDLE_TICKS = 30
