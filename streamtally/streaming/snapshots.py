@@ -86,13 +86,18 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(spark, root, result.schema)
 
 
-def device_activity_processing_time(spark: SparkSession, folder: str) -> DataFrame:
+def device_activity_processing_time(
+    spark: SparkSession, folder: str, wall_clock: bool = False
+) -> DataFrame:
     """Device counts in sliding windows of the processing time, from a complete-mode
-    stream; the landing time of a line's file is the batch clock that stamps it."""
+    stream. The clock that stamps a line is its file's landing time, injected so
+    that replays give the same windows; ``wall_clock`` stamps each micro-batch
+    with the current time instead, as a live job without landing times would."""
     use_utc(spark)
     root = new_run_folder(spark, "device_activity_processing_time")
     lines = read_table_stream(spark, folder, "device_lines")
-    stamped = typed_lines(lines).where("usable").withColumn("processing_time", F.col("landed_at"))
+    clock = F.current_timestamp() if wall_clock else F.col("landed_at")
+    stamped = typed_lines(lines).where("usable").withColumn("processing_time", clock)
     result = window_counts(stamped, "processing_time")
     run_complete(result, root)
     return latest_snapshot(spark, root, result.schema)

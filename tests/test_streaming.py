@@ -229,3 +229,12 @@ def test_user_transform_and_partition_profile_see_every_batch(spark, sf001, tmp_
     assert profile.agg(F.sum("rows")).first()[0] == total
     assert profile.agg(F.max("partitions")).first()[0] <= 5
     assert profile.select("batch_id").distinct().count() == 3
+
+
+def test_wall_clock_stamps_each_batch_once(spark, sf001):
+    from streamtally.plans.devices import typed_lines
+
+    counts = snapshots.device_activity_processing_time(spark, sf001, wall_clock=True)
+    usable = typed_lines(spark.read.parquet(f"{sf001}/device_lines.parquet")).where("usable").count()
+    assert counts.agg(F.sum("n")).first()[0] == 2 * usable
+    assert counts.select("window_start").distinct().count() == 2
