@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from streamtally.plans.ads import campaign_of, view_events
 from streamtally.plans.devices import SLIDE, WINDOW, readings
-from streamtally.session import use_utc
+from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table, read_table_stream
+from streamtally.streaming.landed import run_to_table
 
 
 def ad_views_watermarked_stream(
@@ -54,3 +55,11 @@ def device_activity_watermarked_stream(
     return counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "deviceId", "n"
     )
+
+
+def device_window_final_counts(spark: SparkSession, folder: str, delay: str = "10 minutes") -> DataFrame:
+    """Device window counts as an append-mode stream reports them: each window once,
+    final, after the watermark (greatest event time minus ``delay``) has passed
+    its end. Windows still open when the landed input ends are not reported yet."""
+    stream = device_activity_watermarked_stream(spark, folder, delay)
+    return run_to_table(stream, new_run_folder(spark, "device_window_final_counts"))

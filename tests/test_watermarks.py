@@ -75,3 +75,16 @@ def test_device_watermark_stream_matches_table_for_closed_windows(spark, sf001,
     assert len(set(got)) == len(got)
     only_got, _ = diff(got, want)
     assert not only_got, only_got
+
+
+def test_final_counts_are_the_windows_the_watermark_closed(spark, sf001):
+    from streamtally.streaming.watermarks import device_window_final_counts
+
+    final = device_window_final_counts(spark, sf001)
+    latest = devices.readings(spark.read.parquet(f"{sf001}/device_lines.parquet")).agg(F.max("eventTime")).first()[0]
+    closed = devices.device_activity_event_time(spark, sf001).where(
+        F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 10 MINUTES")
+    )
+    cols = ["window_start", "window_end", "deviceId", "n"]
+    only_final, only_closed = diff(rows_of_spark(final, cols), rows_of_spark(closed, cols))
+    assert not only_final and not only_closed
