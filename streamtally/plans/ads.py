@@ -42,6 +42,7 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
+    """Messages that parse into the seven event fields."""
     return parsed_messages(messages).where(F.col("reason").isNull())
 
 
@@ -68,11 +69,12 @@ def campaign_of(per_ad: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def events_parsed(messages: DataFrame) -> DataFrame:
-    cols = [c for c in AD_FIELDS]
-    return valid_events(messages).select(*KEY, "broker_ts", *cols)
+    """Valid messages as their identity, arrival time and seven typed fields."""
+    return valid_events(messages).select(*KEY, "broker_ts", *AD_FIELDS)
 
 
 def rejects(messages: DataFrame) -> DataFrame:
+    """Invalid messages with their raw value and the reason."""
     return parsed_messages(messages).where(F.col("reason").isNotNull()).select(
         *KEY, "broker_ts", "value", "reason"
     )

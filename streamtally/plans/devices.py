@@ -30,6 +30,7 @@ SLIDE = "10 seconds"
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines with ``usable``, ``eventTime``, ``deviceId`` and ``signal``."""
     return parse_device_lines(lines)
 
 

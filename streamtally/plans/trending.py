@@ -35,6 +35,7 @@ LINE = "%s (%d tweets)"
 
 
 def status_ticks(statuses: DataFrame) -> DataFrame:
+    """Statuses with the arrival ``tick`` of their receipt time."""
     return statuses.withColumn("tick", tick_of("received_at"))
 
 
@@ -57,6 +58,7 @@ def window_counts(tags: DataFrame, last_tick) -> DataFrame:
 
 
 def top_tags(counts: DataFrame, k: int | None = TOP) -> DataFrame:
+    """Rank tags per tick by count, then tag; keep the first ``k`` (all if None)."""
     return rank_within(counts, ["tick"], "n", "tag", k)
 
 

@@ -75,6 +75,7 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_batch_counts(occ: DataFrame) -> DataFrame:
+    """``(tick, word, n)``: occurrences of each word within each tick."""
     return count_per_tick(occ, ["word"]).select("tick", "word", "n")
 
 

@@ -128,6 +128,7 @@ class CounterSink:
 
 
 def deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Every per-batch counter delta written under ``root``."""
     return _read_or_empty(spark, f"{root.rstrip('/')}/deltas", DELTA_SCHEMA)
 
 
