@@ -26,3 +26,9 @@ WITH m AS (
 )
 SELECT tick, word, count(*) AS n FROM t GROUP BY tick, word
 """
+
+MQTT_SKIPPED_PAYLOADS_SQL = """
+SELECT CAST(floor(epoch_ms(received_at) / 2000) AS BIGINT) AS tick, count(*) AS skipped
+FROM mqtt_messages WHERE topic = 'sensors/0' AND try(decode(payload)) IS NULL
+GROUP BY 1
+"""

@@ -128,3 +128,7 @@ SELECT p.tick, p.word, l.line_no, p.n, l.label FROM per_tick p JOIN labels l ON
 WORD_COUNT_CUSTOM_FOLD_SQL = WORD_OCCURRENCES_CTE + """
 SELECT tick, word, sum(n) OVER (PARTITION BY word ORDER BY tick) AS state FROM per_tick
 """
+
+WORD_LABEL_REJECTS_SQL = "WITH x AS (SELECT 1)" + WORD_LABELS_CTE + """
+SELECT line_no, line FROM lk WHERE len(f) < 2
+"""

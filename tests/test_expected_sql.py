@@ -100,6 +100,8 @@ CASES = {
         None,
     ),
     "word_labels": (lookup.word_labels, words_sql.WORD_LABELS_SQL, None),
+    "word_label_rejects": (lookup.word_label_rejects, words_sql.WORD_LABEL_REJECTS_SQL, None),
+    "mqtt_skipped_payloads": (feeds.mqtt_skipped_payloads, feeds_sql.MQTT_SKIPPED_PAYLOADS_SQL, None),
     "enriched_word_count": (words.enriched_word_count, words_sql.ENRICHED_WORD_COUNT_SQL, None),
     "trending_hashtags_statuses": (
         trending.trending_hashtags_statuses,
