@@ -40,7 +40,7 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
 }
 GRAM = 3
-WINDOW = 4
+WINDOW = 2
 BAND = 4
 MIN_COVERAGE = 0.8
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))

@@ -8,8 +8,8 @@ removed, and a document that loses most of its text with them is rejected.
 
 Copies of a document aren't different documents. The least hash over a text's
 word windows serves as its signature, which copies and most near copies share;
-a line is common only if its documents have many signatures as well. A text that
-was copied a thousand times thus keeps its lines and is left to deduplication.
+a line is common only if its documents have many signatures as well. Texts that
+agree in over four fifths thus keep their lines and are left to deduplication.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_DOCUMENTS_OF_LINE = 20
-MIN_DIFFERENT_SHARE = 0.5
+MIN_DIFFERENT_SHARE = 0.2
 MIN_KEPT_SHARE = 0.3
 
 

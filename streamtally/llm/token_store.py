@@ -127,7 +127,7 @@ def _ones_before(plane: np.ndarray) -> np.ndarray:
     blocks = -(-len(plane) * 8 // RANK_BITS)
     padded = np.zeros(blocks * RANK_BITS // 8, np.uint8)
     padded[: len(plane)] = plane
-    ones = np.bitwise_count(padded).reshape(blocks, -1).sum(1, dtype=np.uint32)
+    ones = np.bitwise_count(padded).reshape(-1, RANK_BITS // 8).sum(1, dtype=np.uint32)
     return np.concatenate(([0], np.cumsum(ones))).astype(np.uint32)
 
 
