@@ -8,8 +8,8 @@ expressions, inside whole-stage code generation where Spark supports it.
 A payload is "one JSON object" when, ignoring surrounding JSON white space, it is
 exactly one object: empty text, ``null``, arrays, bare values, truncated text and
 text followed by more text are not. The text is wrapped in ``[...]`` before it is
-parsed, so that anything after the first value makes the wrapped text invalid or
-gives the array a second element.
+parsed, with a marker after it: the array has exactly the object and the marker
+only if nothing follows the object.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ REASON_BAD_EVENT_TIME = "bad_event_time"
 _JSON_SPACE = "[ \\t\\n\\r]*"
 _NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_MARKER = "end of the payload"
 
 
 def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -56,20 +57,21 @@ def with_json_object(df: DataFrame, text: Column, out_col: str = "_obj") -> Data
     """Add ``out_col``: the variant of ``text`` when it is exactly one JSON object, else null.
 
     The text is parsed once; the shape test makes the first element of the
-    wrapped text start with '{', so a parsed text whose array has exactly one
-    element is exactly one object.
+    wrapped text start with '{', so a parsed text whose array has one element
+    before the marker is exactly one object. A repeated key keeps its last value.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = with_columns_once(
         df,
         {
-            "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+            "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))),
             "_shaped": text.rlike("^" + _JSON_SPACE + "\\{")
             & text.rlike("\\}" + _JSON_SPACE + "$"),
         },
     )
     first = F.variant_get("_wrapped", "$[0]", "variant")
-    second = F.variant_get("_wrapped", "$[1]", "variant")
-    single = F.col("_shaped") & first.isNotNull() & second.isNull()
+    marked = F.coalesce(F.try_variant_get("_wrapped", "$[1]", "string") == _MARKER, F.lit(False))
+    single = F.col("_shaped") & first.isNotNull() & marked
     return with_columns_once(staged, {out_col: F.when(single, first)}).drop("_wrapped", "_shaped")
 
 
@@ -78,14 +80,21 @@ def field_type(obj: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))
 
 
-def scalar_text(obj: Column, name: str) -> Column:
+def scalar_text(obj: Column, name: str, text: Column) -> Column:
     """Field ``name`` as text when it is a JSON string or number, else null.
 
-    A number gives its JSON text (``1772438400366`` gives ``"1772438400366"``).
+    A number gives its JSON text (``1.50`` gives ``"1.50"``). The parsed object only
+    has the value of a fraction, so its digits are looked up in ``text``.
     """
     kind = field_type(obj, name)
-    usable = (kind == "STRING") | kind.rlike(_NUMBER_TYPES)
-    return F.when(usable, F.try_variant_get(obj, f"$.{name}", "string"))
+    value = F.try_variant_get(obj, f"$.{name}", "string")
+    written = F.filter(
+        F.regexp_extract_all(text, F.lit(f'"{name}"{_JSON_SPACE}:{_JSON_SPACE}(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
+        lambda n: n.try_cast("double") == value.try_cast("double"),
+    )
+    return F.when((kind == "STRING") | kind.isin(*_INTEGER_TYPES), value).when(
+        kind.rlike(_NUMBER_TYPES), F.coalesce(F.get(F.reverse(written), F.lit(0)), value)
+    )
 
 
 def integer_field(obj: Column, name: str) -> Column:
@@ -106,14 +115,14 @@ def parse_ad_messages(messages: DataFrame, value_col: str = "value") -> DataFram
     """
     parsed = with_json_object(messages, utf8_text(value_col))
     parsed = with_columns_once(
-        parsed, {f"_f_{name}": scalar_text(F.col("_obj"), name) for name in AD_FIELDS}
+        parsed, {f"_f_{name}": scalar_text(F.col("_obj"), name, utf8_text(value_col)) for name in AD_FIELDS}
     )
     any_missing = None
     for name in AD_FIELDS:
         missing = F.col(f"_f_{name}").isNull()
         any_missing = missing if any_missing is None else (any_missing | missing)
     raw_time = F.col("_f_event_time")
-    event_time = F.when(raw_time.rlike("^-?[0-9]+$"), raw_time.try_cast("bigint"))
+    event_time = F.when(raw_time.rlike("^-?[0-9]+\\z"), raw_time.try_cast("bigint"))
     reason = (
         F.when(F.col("_obj").isNull(), F.lit(REASON_NOT_OBJECT))
         .when(any_missing, F.lit(REASON_MISSING_FIELD))

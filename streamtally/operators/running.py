@@ -63,13 +63,15 @@ def running_totals(
     seed_value_col: str = "n",
     idle_ticks: int | None = None,
     seed_tick: Column | None = None,
+    seed_tick_col: str | None = None,
     total_col: str = "total",
     time_col: str = "broker_ts",
     chunk_ms: int = 100,
 ) -> DataFrame:
     """Add ``total_col`` to every occurrence: its key's running count in the order
     ``order_cols`` (which starts with ``time_col``), starting from the key's seed
-    if one is given.
+    if one is given. Seeds count as touched at ``seed_tick``, or each at its own
+    tick in their column ``seed_tick_col``.
 
     Occurrences are numbered within chunks of ``chunk_ms`` of ``time_col`` (a
     divisor of the tick length), so one task numbers at most one key's
@@ -83,10 +85,15 @@ def running_totals(
     if seeds is not None:
         seed_col = "_seed"
         per_chunk = per_chunk.join(
-            seeds.select(F.col(key), F.col(seed_value_col).cast("bigint").alias(seed_col)),
+            seeds.select(
+                F.col(key),
+                F.col(seed_value_col).cast("bigint").alias(seed_col),
+                (F.col(seed_tick_col) if seed_tick_col else F.lit(None).cast("bigint")).alias("_seed_tick"),
+            ),
             on=key,
             how="left",
         )
+        seed_tick = F.col("_seed_tick") if seed_tick_col else seed_tick
     # Ticks never decrease along a key's chunks, so idle gaps can be found on the
     # chunk rows themselves; both windows below share one partitioning by key.
     sessions = key_sessions(per_chunk, key, idle_ticks, "_chunk", seed_col, seed_tick, tick_col)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.trailing import trailing_window
+from streamtally.operators.trailing import spread_window
 
 LG_K = 14
 
@@ -73,7 +73,7 @@ def trailing_heavy_hitters(
     length: int,
     last_tick: Column,
     k: int,
-    capacity: int = 1000,
+    capacity: int = 999,
     tick_col: str = "tick",
     count_col: str = "n",
 ) -> DataFrame:
@@ -95,8 +95,8 @@ def trailing_heavy_hitters(
             (F.col(count_col) - F.coalesce(F.col("_floor"), F.lit(0))).alias("_excess"),
         )
     )
-    window_excess = trailing_window(summary, [key_col], length, last_tick, tick_col, "_excess")
-    window_floor = trailing_window(
+    window_excess = spread_window(summary, [key_col], length, last_tick, tick_col, "_excess")
+    window_floor = spread_window(
         floors.select(tick_col, F.col("_floor")), [], length, last_tick, tick_col, "_floor"
     )
     estimates = window_excess.join(window_floor, on=tick_col, how="left").select(

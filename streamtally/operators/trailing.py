@@ -26,6 +26,24 @@ def count_per_tick(df: DataFrame, keys: Sequence[str], tick_col: str = "tick") -
 
 
 def trailing_window(
+    per_tick: DataFrame,
+    keys: Sequence[str],
+    length: int,
+    last_tick: Column,
+    tick_col: str = "tick",
+    value_col: str = "n",
+) -> DataFrame:
+    """For every tick t up to ``last_tick``, the sum of ``value_col`` per key over ticks
+    ``t-length+1 .. t``. Only keys with a sum above zero appear.
+
+    The sums are computed where they change and expanded last, so no count is
+    copied before a shuffle.
+    """
+    dense = dense_running_sum(per_tick, keys, last_tick, length, tick_col, value_col)
+    return dense.where(F.col(value_col) > 0).select(tick_col, *keys, value_col)
+
+
+def spread_window(
     per_tick: DataFrame,
     keys: Sequence[str],
     length: int,
@@ -35,7 +53,7 @@ def trailing_window(
 ) -> DataFrame:
     """For every tick t, the sum of ``value_col`` per key over ticks ``t-length+1 .. t``.
 
-    Only keys with a non-zero sum appear, and no report lies after ``last_tick``
+    Keys whose counts are zero appear too, and ``keys`` may be empty. No report lies after ``last_tick``
     (with ``None``, every report that holds a count appears).
     """
     end = F.col(tick_col) + (length - 1)

@@ -20,7 +20,7 @@ from streamtally.functions.time import epoch_millis, tick_of
 from streamtally.operators.ranking import rank_within
 from streamtally.operators.sketches import trailing_distinct_estimate, trailing_heavy_hitters
 from streamtally.operators.ticks import tick_bounds, tick_range
-from streamtally.operators.trailing import count_per_tick, trailing_window
+from streamtally.operators.trailing import count_per_tick, spread_window, trailing_window
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
 
@@ -175,7 +175,7 @@ def trending_hashtags_event_time(
     )
     per_slot = count_per_tick(tags, ["tag"])
     # A window is named by its last slot e; it starts at slot e - per_window + 1.
-    counts = trailing_window(per_slot, ["tag"], per_window, None)
+    counts = spread_window(per_slot, ["tag"], per_window, None)
     ranked = top_tags(counts, k)
     start_ms = (F.col("tick") - (per_window - 1)) * (slide_s * 1000)
     return ranked.select(

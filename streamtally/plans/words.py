@@ -88,8 +88,12 @@ def word_count_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_repartitioned(
     spark: SparkSession, folder: str, partitions: int = PARTITIONS
 ) -> DataFrame:
-    """Per-tick word counts after spreading the lines evenly over ``partitions``."""
-    lines = text_lines(_messages(spark, folder)).repartition(partitions)
+    """Per-tick word counts after spreading the lines of each tick over ``partitions``.
+
+    Every tick has its own ``partitions``, so the number of tasks grows with the table.
+    """
+    part = F.pmod(F.col("offset"), F.lit(partitions))
+    lines = text_lines(_messages(spark, folder).repartition(tick_of("broker_ts"), part))
     return per_batch_counts(occurrences(lines))
 
 

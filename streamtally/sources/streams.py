@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.sources.tables import ANY_AGE
+
 
 def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``(value)``: every line of the text files landing in ``folder``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder)
@@ -41,7 +43,7 @@ def json_file_stream(
     """
     if schema is None:
         spark.conf.set("spark.sql.streaming.schemaInference", "true")
-    reader = spark.readStream.format("json")
+    reader = spark.readStream.format("json").option("maxFileAge", ANY_AGE)
     if schema is not None:
         reader = reader.schema(schema)
     if max_files_per_trigger:

@@ -2,13 +2,14 @@
 
 Every input is read with a declared schema, never an inferred one, so a stream
 keeps its shape across restarts and a batch read does no sampling pass. Tables
-live as Parquet files named ``<name>.parquet`` inside a folder; a stream over one
-of them watches the folder and picks the file up with a glob filter, which is how
-new landed files of the same name pattern would be picked up too.
+are what lies at ``<name>*.parquet`` inside a folder: one file, several landed
+files, or folders of part files. Batch and stream readers see the same rows, and a
+stream picks up files that land later, whatever their dates.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -81,8 +82,14 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: A stream reads every file it hasn't read yet, so none is too old (Spark's default skips files of over 7 days).
+ANY_AGE = "36500d"
+#: What one micro-batch takes of a backlog unless a number of files is given.
+MICRO_BATCH_BYTES = 1 << 30
+
+
 def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,16 +105,25 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read table ``name`` as a stream of landed Parquet files in ``folder``.
+    """Read table ``name`` as a stream of landed Parquet files, oldest first.
 
-    Files whose names match ``<name>*.parquet`` are picked up as they land, oldest
-    first; ``max_files_per_trigger`` bounds how many one micro-batch takes.
+    ``max_files_per_trigger`` bounds how many files one micro-batch takes; without
+    it a micro-batch takes about a gigabyte.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    return reader.parquet(table_path(folder, name))
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table a job wrote at ``path``, or an empty one if it wrote nothing yet.
+    Any other failure to read is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

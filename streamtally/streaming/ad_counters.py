@@ -26,7 +26,8 @@ replacing recomputed windows and keeping all others.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +41,7 @@ from streamtally.plans.ads import (
 from streamtally.functions.payloads import AD_FIELDS
 from streamtally.functions.time import epoch_window_start
 from streamtally.session import new_run_folder, use_utc
-from streamtally.sources.tables import read_table, read_table_stream
+from streamtally.sources.tables import read_table, read_table_stream, read_written
 from streamtally.streaming.runner import run_available_now
 
 DELTA_SCHEMA = T.StructType(
@@ -74,17 +75,14 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 class CounterSink:
-    """``foreachBatch`` sink writing per-batch counter deltas and rejects under ``root``."""
+    """``foreachBatch`` sink writing per-batch counter deltas and rejects under ``root``.
+
+    ``campaigns`` is the lookup table, or a function that reads it. The function is
+    called for every batch, so ads added while the stream runs find their campaign.
+    """
 
-    def __init__(self, campaigns: DataFrame, root: str, keep_events: bool = True):
+    def __init__(self, campaigns: DataFrame | Callable[[], DataFrame], root: str, keep_events: bool = True):
         self.campaigns = campaigns
         self.root = root.rstrip("/")
         self.keep_events = keep_events
@@ -113,7 +111,7 @@ class CounterSink:
             views = views.withColumn("window_time", epoch_window_start("event_time"))
             per_ad = views.groupBy("tick", "ad_id", "window_time").agg(F.count(F.lit(1)).alias("n"))
             deltas = (
-                campaign_of(per_ad, self.campaigns)
+                campaign_of(per_ad, self.campaigns() if callable(self.campaigns) else self.campaigns)
                 .groupBy("tick", "campaign_id", "window_time")
                 .agg(F.sum("n").alias("n"))
                 .select(
@@ -129,7 +127,7 @@ class CounterSink:
 
 def deltas(spark: SparkSession, root: str) -> DataFrame:
     """Every per-batch counter delta written under ``root``."""
-    return _read_or_empty(spark, f"{root.rstrip('/')}/deltas", DELTA_SCHEMA)
+    return read_written(spark, f"{root.rstrip('/')}/deltas", DELTA_SCHEMA)
 
 
 COMPACT_SCHEMA = T.StructType(
@@ -147,16 +145,18 @@ COMPACT_SCHEMA = T.StructType(
 def _latest_compaction(spark: SparkSession, root: str) -> tuple[DataFrame, object]:
     """The newest compacted snapshot under ``root`` and its ``through`` batch id
     (a scalar-subquery column; null when nothing is compacted yet)."""
-    snapshots = _read_or_empty(spark, f"{root.rstrip('/')}/compacted", COMPACT_SCHEMA)
+    snapshots = read_written(spark, f"{root.rstrip('/')}/compacted", COMPACT_SCHEMA)
     through = snapshots.agg(F.max("through")).scalar()
     return snapshots.where(F.col("through") == through), through
 
 
-def _folded(spark: SparkSession, root: str) -> DataFrame:
+def _folded(spark: SparkSession, root: str, last_batch: int | None = None) -> DataFrame:
     """``(campaign_id, window_time, n, time_updated, first_tick)``: the newest
-    compacted snapshot plus every delta written after it."""
+    compacted snapshot plus every delta written after it, up to ``last_batch``."""
     snapshot, through = _latest_compaction(spark, root)
     newer = deltas(spark, root).where(through.isNull() | (F.col("batch_id") > through))
+    if last_batch is not None:
+        newer = newer.where(F.col("batch_id") <= last_batch)
     return snapshot.select(
         "campaign_id", "window_time", F.col("seen_count").alias("n"), "time_updated", "first_tick"
     ).unionByName(
@@ -187,7 +187,7 @@ def compact(spark: SparkSession, root: str) -> int | None:
     if newest is None:
         return None
     snapshot = (
-        _folded(spark, root)
+        _folded(spark, root, int(newest))  # batches that land meanwhile are left to the next compaction
         .groupBy("campaign_id", "window_time")
         .agg(
             F.sum("n").alias("seen_count"),
@@ -236,7 +236,7 @@ def events(spark: SparkSession, root: str) -> DataFrame:
         ]
         + [T.StructField("batch_id", T.LongType())]
     )
-    return _read_or_empty(spark, f"{root.rstrip('/')}/events", schema)
+    return read_written(spark, f"{root.rstrip('/')}/events", schema)
 
 
 def rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +251,7 @@ def rejects(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("batch_id", T.LongType()),
         ]
     )
-    return _read_or_empty(spark, f"{root.rstrip('/')}/rejects", schema)
+    return read_written(spark, f"{root.rstrip('/')}/rejects", schema)
 
 
 def run_counter_stream(
@@ -267,8 +267,8 @@ def run_counter_stream(
     ``keep_events`` also writes the clean table of valid events."""
     use_utc(spark)
     stream = read_table_stream(spark, folder, "ad_messages", max_files_per_trigger)
-    campaigns = read_table(spark, folder, "ad_campaigns")
-    writer = stream.writeStream.foreachBatch(CounterSink(campaigns, root, keep_events))
+    sink = CounterSink(lambda: read_table(spark, folder, "ad_campaigns"), root, keep_events)
+    writer = stream.writeStream.foreachBatch(sink)
     run_available_now(writer, f"{root.rstrip('/')}/_checkpoint", timeout_s)
 
 
@@ -304,7 +304,7 @@ def rebuild_counters(
         .withColumn("window_hour", F.floor(F.col("window_time") / 3600000).cast("bigint"))
         .checkpoint(eager=True)
     )
-    existing = _read_or_empty(spark, table, COUNTER_SCHEMA)
+    existing = read_written(spark, table, COUNTER_SCHEMA)
     hours = fresh.select("window_hour").distinct()
     kept = (
         existing.join(hours, on="window_hour", how="left_semi")

@@ -56,7 +56,10 @@ def batch_results(spark: SparkSession, root: str, schema) -> DataFrame:
     """Everything the per-batch hook wrote under ``root``, with its ``batch_id``."""
     try:
         return spark.read.parquet(f"{root.rstrip('/')}/batches")
-    except AnalysisException:
+    except AnalysisException as error:
+        # No batch was written yet, or only batches without rows.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

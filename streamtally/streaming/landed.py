@@ -51,13 +51,14 @@ def publish_statuses(statuses: DataFrame, path: str, copies: int = COPIES) -> No
     """Write every status as a JSON message ``copies`` times, without a key, to the
     folder ``path`` standing in for a topic.
 
-    The statuses are spread over every core before they are copied: the shuffle
+    The statuses are spread over every core, and over no fewer tasks than read them, before they are copied: the shuffle
     moves the input once, and the ``copies``-fold output is produced and written
     by all tasks instead of the few that read the input. Copies of one status are
     written next to each other, so the folder's columnar encoding stores them
     cheaply.
     """
-    spread = status_json(statuses).repartition(statuses.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(statuses.sparkSession.sparkContext.defaultParallelism, statuses.rdd.getNumPartitions())
+    spread = status_json(statuses).repartition(tasks)
     messages = replicate(spread, copies).select(
         "status_id",
         F.col("copy").cast("int").alias("copy"),

@@ -11,7 +11,6 @@ update old windows: no watermark, so state grows with the number of keys.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 from streamtally.plans.devices import readings, typed_lines, window_counts
 from streamtally.plans.words import occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
-from streamtally.sources.tables import read_table_stream
+from streamtally.sources.tables import read_table_stream, read_written
 from streamtally.streaming.runner import run_available_now
 
 
@@ -42,11 +41,8 @@ class SnapshotSink:
 def latest_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest complete table written by ``SnapshotSink`` under ``root``."""
     path = f"{root.rstrip('/')}/snapshots"
-    try:
-        stored = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        all_snapshots = spark.read.schema(stored).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    all_snapshots = read_written(spark, path, stored)
     newest = all_snapshots.agg(F.max("batch_id")).scalar()
     return all_snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 

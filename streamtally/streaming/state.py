@@ -1,22 +1,19 @@
-"""Keyed state per word: a running total for every occurrence, as a stream.
+"""Running word totals as a stream: a total for every occurrence, with kept state.
 
-``RunningTotals`` is a ``StatefulProcessor`` for ``transformWithState``, keyed
-by word. It keeps ``(total, last_tick)`` and, for every occurrence of the
-word in a micro-batch (in arrival order: broker time, partition, offset, token
-position), adds one and emits the new total. Options:
+``RunningTotalsSink`` numbers the occurrences of each micro-batch in arrival order
+(broker time, partition, offset, token position) on top of the state that the batch
+before it left: one row per word with its total and the last tick that touched it.
+The numbering is done by ``operators.running``, which splits the occurrences of a
+very common word over many tasks. Options:
 
-* seeds: ``initialState`` gives a word its starting count, touched at
-  ``seed_tick``;
+* seeds: words start at a given count, touched at ``seed_tick``;
 * idle reset: a word that reappears more than ``idle_ticks`` ticks after it was
-  last touched restarts from zero (its seed included).
+  last touched restarts from zero (its seed included), and the state of words idle
+  for that long is dropped.
 
-Resets are decided from the stored last tick, never from wall-clock time, so a
-replay gives the same rows as the live run. Event-time timers only free the
-state of idle words once the watermark on the broker time has passed the reset
-point; the watermark delay is generous so that no occurrence is dropped as late.
-
-The state store is RocksDB, which the processor API requires; the job sets the
-provider on the session before it starts.
+No occurrence is dropped as late: one that arrives behind others simply counts on.
+Totals and state are written per batch, and a batch only reads the state of earlier
+batches, so a replayed batch replaces its output by the same rows.
 
 ``fold_stream`` keeps a user-chosen state per word with ``applyInPandasWithState``:
 each micro-batch's counts of a word are folded into it tick by tick with a
@@ -26,108 +23,74 @@ user-supplied function.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from streamtally.functions.time import TICK_MS, tick_of
+from streamtally.functions.time import tick_of
 from streamtally.operators.fold import running_sum
+from streamtally.operators.running import running_totals
 from streamtally.plans.words import IDLE_TICKS, occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
-from streamtally.sources.tables import read_table, read_table_stream
+from streamtally.sources.tables import read_table, read_table_stream, read_written
 from streamtally.streaming.runner import run_available_now
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ORDER = ["broker_ts", "partition", "offset", "pos"]
 OUTPUT = "topic string, partition int, offset bigint, pos int, tick bigint, word string, total bigint"
-STATE = "total long, last_tick long, timer_at long"
-WATERMARK_DELAY = "10 minutes"
-
+TOTALS = f"{OUTPUT}, broker_ts timestamp, batch_id bigint"
+STATE = "word string, n bigint, last_tick bigint, batch_id bigint"
 
-class RunningTotals(StatefulProcessor):
-    """Per-occurrence running totals of one word, with optional seeds and idle resets.
 
-    Works on rows (``transformWithState``): most words have a handful of
-    occurrences per micro-batch, so plain rows cost less than a pandas frame per
-    word. The state holds the total, the last tick that touched the word and the
-    time of its eviction timer, so moving the timer needs no timer listing.
-    """
+class RunningTotalsSink:
+    """``foreachBatch`` sink writing per-occurrence totals and the state of words under ``root``."""
 
-    def __init__(self, idle_ticks: int | None = None, seed_tick: int | None = None):
+    def __init__(self, root: str, seeds: DataFrame | None = None, idle_ticks: int | None = None, seed_tick: int | None = None):
+        self.root = root.rstrip("/")
+        self.seeds = seeds
         self.idle_ticks = idle_ticks
         self.seed_tick = seed_tick
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.count = handle.getValueState("count", STATE)
-
-    def _move_timer(self, last_tick: int | None, timer_at: int | None) -> int | None:
-        if self.idle_ticks is None or last_tick is None:
-            return timer_at
-        due = (last_tick + self.idle_ticks + 1) * TICK_MS
-        if due != timer_at:
-            if timer_at is not None:
-                self.handle.deleteTimer(timer_at)
-            self.handle.registerTimer(due)
-        return due
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        timer_at = self._move_timer(self.seed_tick, None)
-        self.count.update((int(initialState.n), self.seed_tick, timer_at))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        ordered = sorted(rows, key=lambda r: (r.broker_ts, r.partition, r.offset, r.pos))
-        stored = self.count.get()
-        total, last, timer_at = stored if stored is not None else (0, None, None)
-        out = []
-        for r in ordered:
-            if self.idle_ticks is not None and last is not None and r.tick - last > self.idle_ticks:
-                total = 0
-            total += 1
-            last = r.tick if last is None else max(last, r.tick)
-            out.append(Row(topic=r.topic, partition=r.partition, offset=r.offset, pos=r.pos,
-                           tick=r.tick, word=r.word, total=total))
-        self.count.update((total, last, self._move_timer(last, timer_at)))
-        return iter(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        self.count.clear()
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
-def running_totals_stream(
-    spark: SparkSession,
-    folder: str,
-    seeds: DataFrame | None = None,
-    idle_ticks: int | None = None,
-    seed_tick: int | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The stream of per-occurrence running totals over the landed text topic."""
-    use_utc(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    messages = read_table_stream(spark, folder, "text_messages", max_files_per_trigger)
-    occ = occurrences(text_lines(messages)).withWatermark("broker_ts", WATERMARK_DELAY)
-    initial = None
-    if seeds is not None:
-        initial = seeds.select("word", F.col("n").cast("bigint").alias("n")).groupBy("word")
-    return occ.groupBy("word").transformWithState(
-        statefulProcessor=RunningTotals(idle_ticks, seed_tick),
-        outputStructType=OUTPUT,
-        outputMode="Append",
-        timeMode="EventTime",
-        initialState=initial,
-    )
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        (
+            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.root}/{name}")
+        )
+
+    def _state_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        earlier = read_written(spark, f"{self.root}/state", STATE).where(F.col("batch_id") < batch_id)
+        newest = earlier.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            return earlier.where(F.col("batch_id") == newest).drop("batch_id")
+        if self.seeds is None:
+            return spark.createDataFrame([], "word string, n bigint, last_tick bigint")
+        return self.seeds.select("word", F.col("n").cast("bigint").alias("n"), F.lit(self.seed_tick).cast("bigint").alias("last_tick"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = self._state_before(spark, batch_id)
+        totals = running_totals(
+            occurrences(text_lines(batch)), "word", ORDER, seeds=before, idle_ticks=self.idle_ticks, seed_tick_col="last_tick"
+        )
+        self._write(totals.select("topic", "partition", "offset", "pos", "tick", "word", "total", "broker_ts"), "totals", batch_id)
+        written = read_written(spark, f"{self.root}/totals", TOTALS).where(F.col("batch_id") == batch_id)
+        touched = written.groupBy("word").agg(
+            F.max_by("total", F.struct(*ORDER)).alias("new_n"), F.max("tick").alias("new_tick")
+        )
+        after = before.join(touched, "word", "full").select(
+            "word", F.coalesce("new_n", "n").alias("n"), F.greatest("last_tick", "new_tick").alias("last_tick")
+        )
+        if self.idle_ticks is not None:
+            newest = F.greatest(before.agg(F.max("last_tick")).scalar(), touched.agg(F.max("new_tick")).scalar())
+            after = after.where(F.col("last_tick") + self.idle_ticks >= newest)
+        self._write(after, "state", batch_id)
 
 
 def run_running_totals(
@@ -139,12 +102,13 @@ def run_running_totals(
     seed_tick: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the totals stream into Parquet under ``root`` (append, exactly once through
-    the file sink's commit log) and return everything written so far."""
-    result = running_totals_stream(spark, folder, seeds, idle_ticks, seed_tick, max_files_per_trigger)
-    writer = result.writeStream.format("parquet").option("path", f"{root}/totals").outputMode("append")
-    run_available_now(writer, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/totals")
+    """Number the word occurrences of the landed text topic into ``root`` and return
+    everything written so far. Run it again with the same ``root`` to resume."""
+    use_utc(spark)
+    stream = read_table_stream(spark, folder, "text_messages", max_files_per_trigger)
+    sink = RunningTotalsSink(root, seeds, idle_ticks, seed_tick)
+    run_available_now(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return read_written(spark, f"{root}/totals", TOTALS).drop("broker_ts", "batch_id")
 
 
 def first_tick(spark: SparkSession, folder: str) -> int | None:

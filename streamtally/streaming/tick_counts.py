@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +31,7 @@ from streamtally.operators.trailing import dense_running_sum, trailing_window
 from streamtally.plans.trending import TOP, WINDOW_TICKS, status_tags, status_ticks, topic_tags
 from streamtally.plans.words import LONG_TRAILING_TICKS, occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
-from streamtally.sources.tables import read_table_stream
+from streamtally.sources.tables import read_table_stream, read_written
 from streamtally.streaming.runner import run_available_now
 
 Extract = Callable[[DataFrame], DataFrame]
@@ -90,13 +89,6 @@ def run_tick_counts(
     run_available_now(writer, f"{root.rstrip('/')}/_checkpoint", timeout_s)
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 SNAPSHOT = T.StructType(
     [
         T.StructField("tick", T.LongType()),
@@ -115,24 +107,28 @@ SNAPSHOT_BOUNDS = T.StructType(
 
 
 def _newest(spark: SparkSession, path: str, schema: T.StructType):
-    snapshots = _read(spark, path, schema)
+    snapshots = read_written(spark, path, schema)
     through = snapshots.agg(F.max("through")).scalar()
     return snapshots.where(F.col("through") == through).drop("through"), through
 
 
-def _current(spark: SparkSession, root: str, name: str, schema: T.StructType, snapshot_schema: T.StructType):
-    """Rows of the newest compacted snapshot of ``name`` plus the batches written after it."""
+def _current(spark: SparkSession, root: str, name: str, schema: T.StructType, snapshot_schema: T.StructType,
+             last_batch: int | None = None):
+    """Rows of the newest compacted snapshot of ``name`` plus the batches written after
+    it, up to ``last_batch``."""
     root = root.rstrip("/")
     snapshot, through = _newest(spark, f"{root}/compacted_{name}", snapshot_schema)
-    newer = _read(spark, f"{root}/{name}", schema).where(
+    newer = read_written(spark, f"{root}/{name}", schema).where(
         through.isNull() | (F.col("batch_id") > through)
     )
+    if last_batch is not None:
+        newer = newer.where(F.col("batch_id") <= last_batch)
     return snapshot.unionByName(newer.drop("batch_id"))
 
 
-def stored_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(tick, key, n)`` over everything the stream wrote under ``root``."""
-    counts = _current(spark, root, "counts", COUNTS, SNAPSHOT)
+def stored_counts(spark: SparkSession, root: str, last_batch: int | None = None) -> DataFrame:
+    """``(tick, key, n)`` over what the stream wrote under ``root``, up to ``last_batch``."""
+    counts = _current(spark, root, "counts", COUNTS, SNAPSHOT, last_batch)
     return counts.groupBy("tick", "key").agg(F.sum("n").alias("n"))
 
 
@@ -150,12 +146,12 @@ def compact(spark: SparkSession, root: str) -> int | None:
     same rows. Older snapshots and batch partitions are left to retention.
     """
     root = root.rstrip("/")
-    newest = _read(spark, f"{root}/bounds", BOUNDS).agg(F.max("batch_id")).first()[0]
+    newest = read_written(spark, f"{root}/bounds", BOUNDS).agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
-    counts = stored_counts(spark, root).checkpoint(eager=True)
+    counts = stored_counts(spark, root, int(newest)).checkpoint(eager=True)
     counts.write.mode("overwrite").parquet(f"{root}/compacted_counts/through={int(newest)}")
-    bounds = _current(spark, root, "bounds", BOUNDS, SNAPSHOT_BOUNDS).agg(
+    bounds = _current(spark, root, "bounds", BOUNDS, SNAPSHOT_BOUNDS, int(newest)).agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
     bounds.checkpoint(eager=True).write.mode("overwrite").parquet(

@@ -49,10 +49,11 @@ class RowFileWriter:
         self.root = root.rstrip("/")
 
     def _fs(self):
-        filesystem, path = pafs.FileSystem.from_uri(self.root) if "://" in self.root else (
-            pafs.LocalFileSystem(), self.root
-        )
-        return filesystem, path
+        scheme, found, path = self.root.partition(":")
+        if not found or scheme == "file":
+            return pafs.LocalFileSystem(), "/" + (path if found else self.root).lstrip("/")
+        # Spark's names for S3 stand for the same store.
+        return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{path}")
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self.filesystem, base = self._fs()
@@ -78,7 +79,8 @@ class RowFileWriter:
             self.filesystem.move(self.temp, self.final)
         else:
             self.filesystem.delete_file(self.temp)
-            note = self.final.replace(".jsonl", ".error")
+            folder, _, name = self.final.rpartition("/")
+            note = f"{folder}/_{name}.error"  # readers skip names that start with an underscore
             with self.filesystem.open_output_stream(note) as f:
                 f.write(str(error).encode("utf-8"))
 
@@ -94,6 +96,15 @@ DEVICE_WINDOW_ROWS = T.StructType(
 )
 
 
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` with the cluster's default file system named, where it names none:
+    executors would else take it for their own disk."""
+    if ":" in path.partition("/")[0]:
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return default.rstrip("/") + path
+
+
 def delivered_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The rows the writer received in the newest epoch under ``root``."""
     rows = spark.read.schema(schema).json(root)
@@ -104,7 +115,7 @@ def delivered_rows(spark: SparkSession, root: str, schema: T.StructType) -> Data
 def device_activity_row_writer(spark: SparkSession, folder: str) -> DataFrame:
     """Device window counts of a complete-mode stream, delivered to a row writer;
     returns what the writer received in the last epoch."""
-    root = new_run_folder(spark, "device_activity_row_writer")
+    root = with_scheme(spark, new_run_folder(spark, "device_activity_row_writer"))
     writer = device_activity_stream(spark, folder).writeStream.outputMode("complete").foreach(
         RowFileWriter(f"{root}/rows")
     )
