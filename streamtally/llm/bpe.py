@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from streamtally.llm.storage import keep
 
 #: How texts are split before merging, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 32_000_000
 #: The characters that Unicode calls white space, which is what the pattern means by it; Python's own ``\\s`` has more.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]?[^{SPACE}]+(?:[{SPACE}]+(?![^{SPACE}]))?|[{SPACE}]+(?![^{SPACE}])")
@@ -63,6 +64,15 @@ def token_bytes(spark: SparkSession, ranks_path: str) -> dict[bytes, int]:
     return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
 
+def _pack(values: bytes) -> bytes:
+    """``values`` compressed: what is shuffled is mostly these, and shuffles compress lightly."""
+    return zstandard.compress(values)
+
+
+def _unpack(values: bytes) -> bytes:
+    return zstandard.decompress(values)
+
+
 def _chunks(docs: DataFrame, parts: int) -> DataFrame:
     """Chunks of whole documents: their ids, numbers of words, words by number, the
     part of the vocabulary of each distinct word, and the distinct words by part."""
@@ -85,12 +95,12 @@ def _chunks(docs: DataFrame, parts: int) -> DataFrame:
             used, starts = np.unique(part_of[order], return_index=True)
             ends = [*starts[1:].tolist(), len(order)]
             lists = [
-                {"part": int(p), "words": SEPARATOR.join(words[i] for i in order[a:b])} for p, a, b in zip(used, starts.tolist(), ends)
+                {"part": int(p), "words": _pack(SEPARATOR.join(words[i] for i in order[a:b]))} for p, a, b in zip(used, starts.tolist(), ends)
             ]
             placed = np.concatenate(positions) if positions else np.zeros(0, np.uint32)
             # Bytes of equal weight side by side, which compress far better.
-            packed = placed.view(np.uint8).reshape(-1, 4).T.tobytes()
-            values = [[first + n], [ids], [lengths], [packed], [part_of.tobytes()], [lists]]
+            packed = _pack(placed.view(np.uint8).reshape(-1, 4).T.tobytes())
+            values = [[first + n], [ids], [lengths], [packed], [_pack(part_of.tobytes())], [lists]]
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, to_arrow)], to_arrow.names)
 
         to_arrow = to_arrow_schema(schema)
@@ -135,13 +145,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
         out = []
         for chunk, part, words in zip(*(table.column(c).to_pylist() for c in ("chunk", "part", "words"))):
             found = []
-            for word in words.split(SEPARATOR):
+            for word in _unpack(words).split(SEPARATOR):
                 if word not in known:
                     known[word] = tokenizer.encode_ordinary(plain_word(word.decode()))
                 found.append(known[word])
             counts = np.fromiter(map(len, found), np.uint32, len(found))
             flat = np.fromiter(chain.from_iterable(found), kind, int(counts.sum()))
-            out.append((chunk, part, counts.tobytes(), flat.tobytes()))
+            out.append((chunk, part, _pack(counts.tobytes()), _pack(flat.tobytes())))
         columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))]
         return pa.Table.from_arrays(columns, ["chunk", "part", "counts", "ids"])
 
@@ -159,12 +169,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
             for row in range(batch.num_rows):
                 doc_ids, lengths, packed, part_of, found = (batch.column(c)[row] for c in range(5))
                 found = found.as_py() or []
-                counts = np.concatenate([np.frombuffer(f["counts"], np.uint32) for f in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
-                flat = np.concatenate([np.frombuffer(f["ids"], kind) for f in found] or [np.zeros(0, kind)])
-                order = np.argsort(np.frombuffer(part_of.as_py(), np.uint32), kind="stable")
+                counts = np.concatenate([np.frombuffer(_unpack(f["counts"]), np.uint32) for f in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
+                flat = np.concatenate([np.frombuffer(_unpack(f["ids"]), kind) for f in found] or [np.zeros(0, kind)])
+                order = np.argsort(np.frombuffer(_unpack(part_of.as_py()), np.uint32), kind="stable")
                 starts, sizes = np.empty_like(counts), np.empty_like(counts)
                 starts[order], sizes[order] = np.cumsum(counts) - counts, counts
-                placed = np.frombuffer(packed.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                placed = np.frombuffer(_unpack(packed.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
                 yield from _put_in_place(doc_ids.values, np.array(lengths.as_py(), np.int64), placed, starts, sizes, flat)
 
     joined = chunks.select("chunk", "doc_ids", "lengths", "positions", "part_of").join(encoded, "chunk", "left")
