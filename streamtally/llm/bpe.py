@@ -64,13 +64,14 @@ def token_bytes(spark: SparkSession, ranks_path: str) -> dict[bytes, int]:
     return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
 
-def _pack(values: bytes) -> bytes:
-    """``values`` compressed: what is shuffled is mostly these, and shuffles compress lightly."""
-    return zstandard.compress(values)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their bytes of equal weight side by side. What is shuffled
+    is mostly these, and shuffles compress lightly."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _unpack(values: bytes) -> bytes:
-    return zstandard.decompress(values)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _chunks(docs: DataFrame, parts: int) -> DataFrame:
@@ -89,18 +90,21 @@ def _chunks(docs: DataFrame, parts: int) -> DataFrame:
         first, n = TaskContext.get().partitionId() << 32, 0
 
         def chunk() -> pa.RecordBatch:
-            words = [w.encode() for w in number]
+            placed = np.concatenate(positions) if positions else np.zeros(0, np.uint32)
+            # Frequent words get small numbers, which take less room.
+            by_use = np.argsort(-np.bincount(placed, minlength=len(number)), kind="stable")
+            rank = np.empty(len(number), np.uint32)
+            rank[by_use] = np.arange(len(number))
+            plain = list(number)
+            words = [plain[i].encode() for i in by_use]
             part_of = np.fromiter((zlib.crc32(w) % parts for w in words), np.uint32, len(words))
             order = np.argsort(part_of, kind="stable")
             used, starts = np.unique(part_of[order], return_index=True)
             ends = [*starts[1:].tolist(), len(order)]
             lists = [
-                {"part": int(p), "words": _pack(SEPARATOR.join(words[i] for i in order[a:b]))} for p, a, b in zip(used, starts.tolist(), ends)
+                {"part": int(p), "words": zstandard.compress(SEPARATOR.join(words[i] for i in order[a:b]))} for p, a, b in zip(used, starts.tolist(), ends)
             ]
-            placed = np.concatenate(positions) if positions else np.zeros(0, np.uint32)
-            # Bytes of equal weight side by side, which compress far better.
-            packed = _pack(placed.view(np.uint8).reshape(-1, 4).T.tobytes())
-            values = [[first + n], [ids], [lengths], [packed], [_pack(part_of.tobytes())], [lists]]
+            values = [[first + n], [ids], [lengths], [_pack(rank[placed])], [_pack(part_of)], [lists]]
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, to_arrow)], to_arrow.names)
 
         to_arrow = to_arrow_schema(schema)
@@ -134,7 +138,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = keep(_chunks(docs, size // CHUNK_BYTES + 1), "word-positions")
-    kind = np.dtype("<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary file, of fixed size
 
     def encode_part(table: pa.Table) -> pa.Table:
@@ -145,13 +148,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
         out = []
         for chunk, part, words in zip(*(table.column(c).to_pylist() for c in ("chunk", "part", "words"))):
             found = []
-            for word in _unpack(words).split(SEPARATOR):
+            for word in zstandard.decompress(words).split(SEPARATOR):
                 if word not in known:
                     known[word] = tokenizer.encode_ordinary(plain_word(word.decode()))
                 found.append(known[word])
             counts = np.fromiter(map(len, found), np.uint32, len(found))
-            flat = np.fromiter(chain.from_iterable(found), kind, int(counts.sum()))
-            out.append((chunk, part, _pack(counts.tobytes()), _pack(flat.tobytes())))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
+            out.append((chunk, part, _pack(counts), _pack(flat)))
         columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))]
         return pa.Table.from_arrays(columns, ["chunk", "part", "counts", "ids"])
 
@@ -169,12 +172,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
             for row in range(batch.num_rows):
                 doc_ids, lengths, packed, part_of, found = (batch.column(c)[row] for c in range(5))
                 found = found.as_py() or []
-                counts = np.concatenate([np.frombuffer(_unpack(f["counts"]), np.uint32) for f in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
-                flat = np.concatenate([np.frombuffer(_unpack(f["ids"]), kind) for f in found] or [np.zeros(0, kind)])
-                order = np.argsort(np.frombuffer(_unpack(part_of.as_py()), np.uint32), kind="stable")
+                counts = np.concatenate([_unpack(f["counts"]) for f in found] or [np.zeros(0, np.uint32)]).astype(np.int64)
+                flat = np.concatenate([_unpack(f["ids"]) for f in found] or [np.zeros(0, np.uint32)])
+                order = np.argsort(_unpack(part_of.as_py()), kind="stable")
                 starts, sizes = np.empty_like(counts), np.empty_like(counts)
                 starts[order], sizes[order] = np.cumsum(counts) - counts, counts
-                placed = np.frombuffer(_unpack(packed.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                placed = _unpack(packed.as_py())
                 yield from _put_in_place(doc_ids.values, np.array(lengths.as_py(), np.int64), placed, starts, sizes, flat)
 
     joined = chunks.select("chunk", "doc_ids", "lengths", "positions", "part_of").join(encoded, "chunk", "left")
