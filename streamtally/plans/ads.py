@@ -325,3 +325,40 @@ def ad_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.max("broker_ts").alias("last_arrival"),
         )
     )
+
+
+def ad_user_sessions(spark: SparkSession, folder: str, idle_ms: int = 600_000) -> DataFrame:
+    """Each user's events in sessions; a pause of ``idle_ms`` or more starts a new one.
+    Events that were sent again count once."""
+    events = valid_events(_load(spark, folder)[0]).select(*AD_FIELDS).distinct()
+    by_time = Window.partitionBy("user_id").orderBy("event_time")
+    starts = F.coalesce(F.col("event_time") - F.lag("event_time").over(by_time) >= idle_ms, F.lit(True))
+    numbered = events.withColumn("starts", starts.cast("int")).withColumn(
+        "session", F.sum("starts").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+    )
+    return (
+        numbered.groupBy("user_id", "session")
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("event_type") == VIEW).alias("views"),
+            F.count_if(F.col("event_type") == "click").alias("clicks"),
+            F.count_distinct("ad_id").alias("ads"),
+        )
+        .drop("session")
+    )
+
+
+def ad_click_attribution(spark: SparkSession, folder: str, within_ms: int = 1_800_000) -> DataFrame:
+    """Every click with the same user's latest view of the ad in the half hour before it.
+    Clicks that were sent again count once; a view may arrive after its click."""
+    messages, campaigns = _load(spark, folder)
+    events = valid_events(messages).where(F.col("event_type").isin(VIEW, "click"))
+    events = events.select("user_id", "ad_id", "event_type", "event_time").distinct()
+    before = Window.partitionBy("user_id", "ad_id").orderBy("event_time").rangeBetween(-within_ms, 0)
+    view_time = F.max(F.when(F.col("event_type") == VIEW, F.col("event_time"))).over(before)
+    clicks = events.withColumn("view_time", view_time).where(F.col("event_type") == "click")
+    return campaign_of(clicks, campaigns).select(
+        "user_id", "ad_id", F.col("event_time").alias("click_time"), "view_time", "campaign_id"
+    )

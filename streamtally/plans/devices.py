@@ -15,7 +15,7 @@ window per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.payloads import parse_device_lines
@@ -140,3 +140,19 @@ def device_activity_watermarked(
         | (F.col("window_end") > F.col("watermark_base") - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))
     )
     return kept.groupBy("window_start", "window_end", "deviceId").agg(F.sum("n").alias("n"))
+
+
+def device_outages(spark: SparkSession, folder: str, silent_s: int = 120) -> DataFrame:
+    """Periods of over ``silent_s`` seconds in which a device took no reading.
+
+    Readings count at the time they were taken, so late ones fill gaps. A period
+    that lasts until the newest landed file has no end yet.
+    """
+    lines = _lines(spark, folder)
+    taken = typed_lines(lines).where("deviceId is not null and eventTime is not null")
+    following = Window.partitionBy("deviceId").orderBy("silent_from")
+    spans = taken.select("deviceId", F.col("eventTime").alias("silent_from")).distinct().withColumn(
+        "silent_to", F.lead("silent_from").over(following)
+    )
+    end = F.coalesce("silent_to", lines.agg(F.max("landed_at")).scalar())
+    return spans.where(F.unix_micros(end) - F.unix_micros("silent_from") > silent_s * 1_000_000)

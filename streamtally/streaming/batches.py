@@ -100,6 +100,24 @@ def word_count_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return written.groupBy("tick", "word").agg(F.sum("n").alias("n"))
 
 
+def spanned_counts(batch: DataFrame) -> DataFrame:
+    """A per-batch transform: word counts of the whole batch and the arrival ticks it spans."""
+    ticks = batch.select(tick_of("broker_ts").alias("tick"))
+    counts = occurrences(text_lines(batch)).groupBy("word").agg(F.count("*").alias("n"))
+    return counts.withColumns(
+        {"first_tick": ticks.agg(F.min("tick")).scalar(), "last_tick": ticks.agg(F.max("tick")).scalar()}
+    )
+
+
+def word_count_per_stream_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per micro-batch of the engine, to compare its batches with arrival ticks."""
+    use_utc(spark)
+    root = new_run_folder(spark, "word_count_per_stream_batch")
+    run_per_batch(read_table_stream(spark, folder, "text_messages"), spanned_counts, root)
+    written = batch_results(spark, root, "word string, n bigint, first_tick bigint, last_tick bigint, batch_id bigint")
+    return written.select(F.col("batch_id").cast("bigint").alias("batch_id"), "word", "n", "first_tick", "last_tick")
+
+
 def partition_profile(partitions: int) -> Transform:
     """A per-batch transform: spread the batch evenly over ``partitions`` and
     report, per tick, how many partitions hold its rows and how many rows it has."""

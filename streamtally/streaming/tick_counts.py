@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.functions.time import tick_of
 from streamtally.operators.ranking import rank_within
 from streamtally.operators.trailing import dense_running_sum, trailing_window
-from streamtally.plans.trending import TOP, WINDOW_TICKS, status_tags, status_ticks, topic_tags
+from streamtally.plans.trending import HEADER, LINE, TOP, WINDOW_TICKS, status_tags, status_ticks, topic_tags
 from streamtally.plans.words import LONG_TRAILING_TICKS, occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table_stream, read_written
@@ -228,3 +228,42 @@ def word_count_trailing_zeros(spark: SparkSession, folder: str) -> DataFrame:
         stored_counts(spark, root), ["key"], last_tick(spark, root), length=LONG_TRAILING_TICKS
     )
     return dense.select("tick", F.col("key").alias("word"), "n")
+
+
+REPORT = "tick bigint, line_no int, line string, batch_id bigint"
+
+
+class CurrentReportSink(TickCountSink):
+    """Also replaces, at every batch, a report of the top keys of the last ticks.
+
+    Only the counts of these ticks are read for it. A report is a partition of its
+    own and readers take the newest, so none is ever seen half written.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        now = last_tick(spark, self.root)
+        recent = stored_counts(spark, self.root, batch_id).where(F.col("tick") > now - WINDOW_TICKS)
+        totals = recent.groupBy("key").agg(F.sum("n").alias("n"))
+        header = totals.agg(F.format_string(HEADER, F.count("*")).alias("line")).select(F.lit(0).alias("line_no"), "line")
+        top = totals.orderBy(F.desc("n"), "key").limit(TOP)
+        place = F.row_number().over(Window.orderBy(F.desc("n"), "key"))  # ten rows
+        lines = top.select(place.alias("line_no"), F.format_string(LINE, "key", "n").alias("line"))
+        report = header.unionByName(lines).withColumn("tick", now).where("tick is not null")
+        self._write(report.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "report")
+
+
+def current_report(spark: SparkSession, root: str) -> DataFrame:
+    """The newest report under ``root``."""
+    reports = read_written(spark, f"{root.rstrip('/')}/report", REPORT)
+    return reports.where(F.col("batch_id") == reports.agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
+def trending_report_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The top hashtags of the last 60 seconds as they stand after the newest status."""
+    use_utc(spark)
+    root = new_run_folder(spark, "trending_report_current")
+    sink = CurrentReportSink(_status_keys, _status_ticks, root)
+    run_available_now(read_table_stream(spark, folder, "status_feed").writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return current_report(spark, root)
