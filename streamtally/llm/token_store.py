@@ -29,7 +29,7 @@ from streamtally.session import new_run_folder
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 @dataclass
