@@ -153,7 +153,7 @@ def test_row_writer_declines_an_epoch_it_already_took(tmp_path):
     failing = writers.RowFileWriter(str(tmp_path))
     assert failing.open(1, 5)
     failing.close(RuntimeError("made-up failure for the test"))
-    assert (tmp_path / "epoch=5" / "part-00001.error").exists()
+    assert (tmp_path / "epoch=5" / "_part-00001.jsonl.error").exists()
     assert not (tmp_path / "epoch=5" / "part-00001.jsonl").exists()
 
 
