@@ -13,8 +13,11 @@ about a million tokens, and their matrix.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from streamtally.session import new_run_folder
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 
 
 @dataclass
@@ -131,13 +134,15 @@ def _ones_before(plane: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(ones))).astype(np.uint32)
 
 
-def tokenizer_words(path_content: str) -> Callable[[list[str]], list[list[int]]]:
-    """An encoder of words by the ``tokenizers`` library, from the text of its JSON file."""
+def tokenizer_words(path_content: str) -> Callable[[list[str]], list[bytes]]:
+    """An encoder of words by the ``tokenizers`` library, from the text of its JSON file.
+    It gives a word's ids as unsigned 32-bit integers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle helper threads would take others
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(path_content)
     tokenizer.encode_special_tokens = True
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return lambda words: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 def _segment_schema(docs: DataFrame) -> T.StructType:
@@ -170,11 +175,11 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = 0, path: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer_words(shared.value)
         types, shard = to_arrow_schema(schema), TaskContext.get().partitionId()
-        known: dict[str, np.ndarray] = {}
+        end, known = array("I", [end_id]).tobytes(), {}
         ids, lengths, parts, size, number = [], [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
-            matrix = WaveletMatrix.build(np.concatenate(parts))
+            matrix = WaveletMatrix.build(np.frombuffer(b"".join(parts), np.uint32))
             planes, ranks = ([x.tobytes() for x in xs] for xs in (matrix.planes, matrix.ranks))
             values = (shard, number, ids, lengths, matrix.n, matrix.zeros, planes, ranks)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, types)], types.names)
@@ -185,14 +190,13 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = 0, path: st
                 texts = [words_of(t) if t else [] for t in some.column(1).to_pylist()]
                 if len(known) > CACHED_WORDS:
                     known = {}
-                new = list(dict.fromkeys(w for words in texts for w in words if w not in known))
-                known.update(zip(new, (np.array(x, np.uint32) for x in encode([plain_word(w) for w in new]))))
+                new = list(set(chain.from_iterable(texts)).difference(known))
+                known.update(zip(new, encode([plain_word(w) for w in new])))
                 for doc_id, words in zip(some.column(0).to_pylist(), texts):
-                    tokens = np.concatenate([*map(known.__getitem__, words), np.array([end_id], np.uint32)])
+                    parts.append(b"".join([*map(known.__getitem__, words), end]))
                     ids.append(doc_id)
-                    lengths.append(len(tokens))
-                    parts.append(tokens)
-                    size += len(tokens)
+                    lengths.append(len(parts[-1]) // len(end))
+                    size += lengths[-1]
                     if size >= SEGMENT_TOKENS:
                         yield segment()
                         ids, lengths, parts, size, number = [], [], [], 0, number + 1
