@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from streamtally.llm.storage import keep
+from streamtally.llm.storage import keep_bucketed
 
 #: How texts are split before merging, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,10 +91,13 @@ def _chunks(docs: DataFrame, parts: int) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             placed = np.concatenate(positions) if positions else np.zeros(0, np.uint32)
-            # Frequent words get small numbers, which take less room.
-            by_use = np.argsort(-np.bincount(placed, minlength=len(number)), kind="stable")
+            # Frequent words get small numbers, which take less room. Words used once come last,
+            # in order of appearance, so 0 is enough to mark each of them.
+            uses = np.bincount(placed, minlength=len(number))
+            by_use = np.argsort(-uses, kind="stable")
             rank = np.empty(len(number), np.uint32)
-            rank[by_use] = np.arange(len(number))
+            rank[by_use] = np.arange(1, len(number) + 1)
+            rank[uses == 1] = 0
             plain = list(number)
             words = [plain[i].encode() for i in by_use]
             part_of = np.fromiter((zlib.crc32(w) % parts for w in words), np.uint32, len(words))
@@ -137,7 +140,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     recognised; null texts count as empty and have no ids.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = keep(_chunks(docs, size // CHUNK_BYTES + 1), "word-positions")
+    chunks = keep_bucketed(_chunks(docs, size // CHUNK_BYTES + 1), "word-positions", "chunk")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary file, of fixed size
 
     def encode_part(table: pa.Table) -> pa.Table:
@@ -177,7 +180,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
                 order = np.argsort(_unpack(part_of.as_py()), kind="stable")
                 starts, sizes = np.empty_like(counts), np.empty_like(counts)
                 starts[order], sizes[order] = np.cumsum(counts) - counts, counts
-                placed = _unpack(packed.as_py())
+                placed = _unpack(packed.as_py()).astype(np.int64) - 1
+                once = np.flatnonzero(placed < 0)
+                placed[once] = np.arange(len(counts) - len(once), len(counts))
                 yield from _put_in_place(doc_ids.values, np.array(lengths.as_py(), np.int64), placed, starts, sizes, flat)
 
     joined = chunks.select("chunk", "doc_ids", "lengths", "positions", "part_of").join(encoded, "chunk", "left")

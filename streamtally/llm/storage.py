@@ -7,6 +7,8 @@ executor then costs the tasks it was running and nothing that was finished.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``keep``, with rows bucketed by ``key``, so that a join on it need not shuffle them."""
+    spark = df.sparkSession
+    table = f"kept_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = df.write.option("compression", "zstd").option("path", new_run_folder(spark, name))
+    files.bucketBy(buckets, key).saveAsTable(table)
+    kept = spark.table(table)
+    spark.sql(f"drop table {table}")  # the name only: files of a table with a path stay
+    return kept
+
+
 def row_key() -> list[Column]:
     """Columns that tell the rows of a documents table apart.
 
