@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.storage import keep, row_key, without
+from streamtally.llm.storage import keep, row_key
 from streamtally.llm.words import let, spaced, window_hashes, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -51,14 +51,27 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(F.lit(0).cast("long"))
 
 
+def _plain_lines(text: Column) -> Column:
+    """The lines of ``text`` as they are compared: case, digits and spacing don't count."""
+    return F.split(F.lower(F.regexp_replace(text, "[\\x20\\t\\x0B\\f\\r0-9]+", "")), "\n")
+
+
 def _lines(text: Column) -> Column:
-    """Hash and length of every line with a word; case, digits and spacing don't count."""
-    plain = F.lower(F.regexp_replace(text, "[\\x20\\t\\x0B\\f\\r0-9]+", ""))
+    """Hash and length of every line with a word."""
     return F.transform(
-        F.array_remove(F.split(plain, "\n"), ""), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"))
+        F.array_remove(_plain_lines(text), ""), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"))
     )
 
 
+def _without_lines(text: Column, common: Column) -> Column:
+    """``text`` without the lines whose hashes are in ``common``."""
+    rest = let(
+        _plain_lines(text),
+        lambda plain: F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(common, F.xxhash64(F.get(plain, i)))),
+    )
+    return F.array_join(rest, "\n")
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """One row for every row of ``docs``: its ``row_key()``, source, word measures,
     signature and lines. Null texts count as empty."""
@@ -109,22 +122,15 @@ def common_lines(measures: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(docs: DataFrame) -> DataFrame:
-    """One row for every row of ``docs``, with its measures and the verdict.
-
-    ``base_failed`` marks documents with under 20 words or with over 30 % of their
-    words in repeated windows. ``shared_chars`` counts the characters in common
-    lines. ``kept`` is false for ``base_failed`` documents and for those that
-    keep under 30 % of their characters without the common lines. Null texts
-    count as empty, and rows without a source form a host of their own.
-    """
+def _judged(docs: DataFrame) -> DataFrame:
+    """``quality_report`` with the hashes of each document's common lines in ``common``, null if it has none."""
     measures = keep(text_measures(docs).withColumn("row", F.monotonically_increasing_id()), "text-measures")
     common = keep(common_lines(measures), "common-lines")
     held = measures.select("row", F.col("source").alias("of"), F.explode("lines").alias("x"))
     shared = (
         held.join(common, F.col("of").eqNullSafe(F.col("host")) & (F.col("x.line") == F.col("line")))
         .groupBy("row")
-        .agg(F.sum("x.chars").alias("shared"))
+        .agg(F.sum("x.chars").alias("shared"), F.collect_set("line").alias("common"))
     )
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -135,6 +141,30 @@ def quality_report(docs: DataFrame) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & enough).drop("lines", "row", "shared", "signature")
 
 
+def quality_report(docs: DataFrame) -> DataFrame:
+    """One row for every row of ``docs``, with its measures and the verdict.
+
+    ``base_failed`` marks documents with under 20 words or with over 30 % of their
+    words in repeated windows. ``shared_chars`` counts the characters in common
+    lines. ``kept`` is false for ``base_failed`` documents and for those that
+    keep under 30 % of their characters without the common lines. Null texts
+    count as empty, and rows without a source form a host of their own.
+    """
+    return _judged(docs).drop("common")
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the quality rules reject."""
-    return without(docs, quality_report(docs).where(~F.col("kept")))
+    """``docs`` without the documents that the quality rules reject, and without the
+    common lines in the others. ``n_chars``, where there is such a column, is brought
+    up to date for texts that lost lines; other columns stay as they are."""
+    judged = _judged(docs).where(~F.col("kept") | F.col("common").isNotNull())
+    changes = judged.select("key_id", "key_hash", "kept", "common").dropDuplicates(["key_id", "key_hash"])
+    same = docs["doc_id"].eqNullSafe(changes["key_id"]) & (F.xxhash64(docs["text"], docs["source"]) == changes["key_hash"])
+    cut, text = changes["common"].isNotNull(), docs["text"]
+    shorter = _without_lines(text, changes["common"])
+    new = {"text": F.when(cut, shorter).otherwise(text)}
+    if "n_chars" in docs.columns:
+        length = F.length(shorter).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(cut, length).otherwise(docs["n_chars"])
+    kept = docs.join(changes, same, "left").where(F.coalesce(changes["kept"], F.lit(True)))
+    return kept.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
