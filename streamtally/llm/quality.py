@@ -6,10 +6,11 @@ all documents of a host (the ``source`` column): lines that stand in many
 different documents of it are menus, notices and other boilerplate. They are
 removed, and a document that loses most of its text with them is rejected.
 
-Copies of a document aren't different documents. The least hash over a text's
-word windows serves as its signature, which copies and most near copies share;
-a line is common only if its documents have many signatures as well. Texts that
-agree in over four fifths thus keep their lines and are left to deduplication.
+Copies of a document aren't different documents, so near copies are collapsed
+before documents are counted. The distinct words of a text are dealt out by hash to
+six samples. One replaced word changes two of them at most, so near copies still share
+others, while pages that have only a menu in common differ in most or all. Each text is
+filed under the sample that it shares with most texts, and files are counted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_DOCUMENTS_OF_LINE = 20
-MIN_DIFFERENT_SHARE = 0.2
+#: Samples of a text's distinct words, and the least and most words of one.
+SAMPLES = 6
+SAMPLE_WORDS = (4, 16)
 MIN_KEPT_SHARE = 0.3
 
 
@@ -51,6 +54,20 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(F.lit(0).cast("long"))
 
 
+def _samples(hashes: Column) -> Column:
+    """Hashes of the samples of a text's distinct words, without those of too few words."""
+    least, most = SAMPLE_WORDS
+
+    def sampled(words: Column) -> Column:
+        parts = F.transform(
+            F.sequence(F.lit(0), F.lit(SAMPLES - 1)),
+            lambda i: F.slice(F.filter(words, lambda x: F.pmod(x, F.lit(SAMPLES)) == i), 1, most),
+        )
+        return F.transform(F.filter(parts, lambda x: F.size(x) >= least), lambda x: F.xxhash64(x))
+
+    return let(F.sort_array(F.array_distinct(hashes)), sampled)
+
+
 def _plain_lines(text: Column) -> Column:
     """The lines of ``text`` as they are compared: case, digits and spacing don't count."""
     return F.split(F.lower(F.regexp_replace(text, "[\\x20\\t\\x0B\\f\\r0-9]+", "")), "\n")
@@ -74,7 +91,7 @@ def _without_lines(text: Column, common: Column) -> Column:
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """One row for every row of ``docs``: its ``row_key()``, source, word measures,
-    signature and lines. Null texts count as empty."""
+    samples and lines. Null texts count as empty."""
     text = F.coalesce("text", F.lit(""))
     flat = spaced(F.col("text"))
     counted = docs.select(
@@ -88,7 +105,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
                 lambda w: F.struct(
                     F.size(h).cast("long").alias("n_words"),
                     _words_in_repeats(w).alias("n_repeat_words"),
-                    F.array_min(w).alias("signature"),
+                    _samples(h).alias("samples"),
                 ),
             ),
         ).alias("m"),
@@ -102,22 +119,29 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
     return counted.select(
         "doc_id", "source", "key_id", "key_hash", "m.n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
-        F.coalesce("m.signature", "key_hash").alias("signature"),
-        "lines",
+        "m.samples", "lines",
     )
 
 
+def _files(measures: DataFrame) -> DataFrame:
+    """``(row, file)``: the sample that a text shares with most texts, for those that share any."""
+    samples = measures.select("row", F.explode("samples").alias("sample"))
+    shared = samples.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1")
+    return samples.join(shared, "sample").groupBy("row").agg(F.max(F.struct("n", "sample"))["sample"].alias("file"))
+
+
 def common_lines(measures: DataFrame) -> DataFrame:
-    """``(host, line)`` of the lines that stand in many different documents of a host."""
-    held = measures.select(
-        F.col("source").alias("host"), "signature", F.explode(F.array_distinct("lines.line")).alias("line")
+    """``(host, line)`` of the lines that stand in many different documents of a host.
+    ``measures`` needs a column ``row`` that tells its rows apart."""
+    filed = measures.select("row", "source", "key_hash", "lines").join(_files(measures), "row", "left")
+    held = filed.select(
+        F.col("source").alias("host"),
+        F.coalesce("file", "key_hash").alias("file"),
+        F.explode(F.array_distinct("lines.line")).alias("line"),
     )
     return (
-        held.groupBy("host", "line", "signature")
-        .agg(F.count("*").alias("n"))
-        .groupBy("host", "line")
-        .agg(F.sum("n").alias("documents"), F.count("*").alias("different"))
-        .where((F.col("documents") > MAX_DOCUMENTS_OF_LINE) & (F.col("different") >= MIN_DIFFERENT_SHARE * F.col("documents")))
+        held.distinct().groupBy("host", "line").agg(F.count("*").alias("different"))
+        .where(F.col("different") > MAX_DOCUMENTS_OF_LINE)
         .select("host", "line")
     )
 
@@ -138,7 +162,7 @@ def _judged(docs: DataFrame) -> DataFrame:
         {"shared_chars": F.coalesce("shared", F.lit(0)).cast("long"), "base_failed": failed, "line_chars": total}
     )
     enough = F.col("line_chars") - F.col("shared_chars") >= MIN_KEPT_SHARE * F.col("line_chars")
-    return judged.withColumn("kept", ~F.col("base_failed") & enough).drop("lines", "row", "shared", "signature")
+    return judged.withColumn("kept", ~F.col("base_failed") & enough).drop("lines", "row", "shared", "samples")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
