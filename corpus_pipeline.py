@@ -44,7 +44,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table in ``sf_dir``; the result has a row per
-    document left, with the number and digests of its token ids."""
+    document left, with its token ids and the digest of the text they decode to."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -101,18 +101,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    """Every document's token ids and, to check them by, the digest of the text decoded from them."""
     ranks = bpe.token_bytes(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """``encoded_documents`` of the whole documents table."""
-    return encoded_documents(spark, read_corpus_table(spark, folder, "documents"))
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded_documents(spark, read_corpus_table(spark, folder, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "decoded_sha256"
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
