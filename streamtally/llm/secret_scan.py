@@ -3,7 +3,7 @@
 Known forms are values assigned to a name such as ``password``, access keys and
 long hexadecimal strings. Other secrets show by their randomness. Every long token
 is put through a battery of tests: are the letters of its encoding (hexadecimal,
-base 32, base 64) equally frequent (chi-squared), and are neighbours unrelated
+base 32, base 64 or another) equally frequent (chi-squared), and are neighbours unrelated
 (serial correlation)? A token that fails one isn't random. The runs test then asks
 how likely an ordinary token of that length changes so often between small
 letters, capitals, digits and signs. As a corpus holds very many ordinary tokens,
@@ -33,7 +33,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Encodings by the first pattern that fits, with the number of their letters.
-ENCODINGS = ((re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16), (re.compile(r"[A-Z2-7]+=*"), 32), (re.compile(r".+"), 64))
+ENCODINGS = (
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
+    (re.compile(r"[a-z2-7]+=*|[A-Z2-7]+=*"), 32),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36),
+    (re.compile(r"[A-Za-z]+"), 52),
+    (re.compile(r".+"), 64),
+)
 #: Lengths at which a new group begins.
 LENGTHS = (20, 28, 40, 64)
 #: How often the kind of character changes within ordinary tokens (names, links, words), per character.
