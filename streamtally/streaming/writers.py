@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.session import new_run_folder
+from streamtally.sources.filesystems import filesystem_of
 from streamtally.streaming.runner import run_available_now
 from streamtally.streaming.snapshots import device_activity_stream
 
@@ -48,15 +49,8 @@ class RowFileWriter:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        scheme, found, path = self.root.partition(":")
-        if not found or scheme == "file":
-            return pafs.LocalFileSystem(), "/" + (path if found else self.root).lstrip("/")
-        # Spark's names for S3 stand for the same store.
-        return pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{path}")
-
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.filesystem, base = self._fs()
+        self.filesystem, base = filesystem_of(self.root)
         folder = f"{base}/epoch={epoch_id}"
         self.final = f"{folder}/part-{partition_id:05d}.jsonl"
         if self.filesystem.get_file_info(self.final).type != pafs.FileType.NotFound:
