@@ -3,5 +3,5 @@
 Each module holds one operator on a documents table (``doc_id``, ``text``,
 ``source``, ...): quality rules, near-duplicates, benchmark decontamination,
 secret, license and toxicity scans, language identification, tokenization, token
-storage and sharding. ``jobs`` applies them to whole tables.
+storage, sharding, web archives, phrases and manifests. ``jobs`` applies them to whole tables.
 """

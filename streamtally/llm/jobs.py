@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import (
+    archives,
     bpe,
     decontamination,
     language,
     licenses,
+    manifest,
+    phrases,
     quality,
     secret_scan,
     sharding,
@@ -125,3 +128,38 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, with the matched share and the place."""
     return licenses.find_licenses(read_corpus_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it stands in web archives written from the whole table and read back."""
+    pages = read_corpus_table(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    return archives.read_archives(archives.write_archives(pages), payloads=False).select(
+        F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "intact",
+    )
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that belong together most."""
+    return phrases.collocations(read_corpus_table(spark, folder, "documents"), min_count=30, top=2000)
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest of the table, and whether the manifest vouches for it.
+
+    To show that it notices a change, about a seventh of the documents are checked with a length
+    (``n_chars``) that is wrong by one.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select(
+        "doc_id", "lang", manifest.record_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        F.when(changed, manifest.record_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")).alias("seen"),
+    )
+    proved = manifest.with_proofs(leaves, group="lang", order="doc_id")
+    checked = proved.withColumn("folded_root", manifest.folded(F.coalesce("seen", "leaf"), F.col("path")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
