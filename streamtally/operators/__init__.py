@@ -7,5 +7,6 @@
 * ``running``   per-record running totals with seeds and idle resets.
 * ``sketches``  approximate distinct counts and heavy hitters.
 * ``watermark`` the rows an event-time watermark drops, on a table.
+* ``components`` connected components of a table of links.
 * ``fold``      user-supplied per-key folds over arrival ticks.
 """

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import tokens, utf8_text
 from streamtally.functions.time import tick_of
+from streamtally.operators.components import connected_components
 from streamtally.operators.trailing import count_per_tick
 from streamtally.session import use_utc
 from streamtally.sources.tables import read_table
@@ -119,3 +120,25 @@ def mqtt_skipped_payloads(
         .groupBy(tick_of("received_at").alias("tick"))
         .agg(F.count(F.lit(1)).alias("skipped"))
     )
+
+
+def status_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversation threads: statuses connected by replies, with their size, authors and time span.
+
+    A reply belongs to the thread of the status it answers. An answered status that the feed
+    lacks still holds its replies together, but is not counted. Copies of a status count once.
+    """
+    use_utc(spark)
+    feed = read_table(spark, folder, "status_feed")
+    statuses = feed.select("status_id", "user_handle", "created_at", "reply_to_id").distinct()
+    roots = connected_components(statuses.select(F.col("status_id").alias("a"), F.col("reply_to_id").alias("b")))
+    threads = statuses.join(roots, F.col("status_id") == F.col("node"), "left")
+    # Most threads are one status; authors are made distinct first, so that no thread gathers its rows in one task.
+    authors = threads.groupBy(F.coalesce("root", "status_id").alias("thread"), "user_handle").agg(
+        F.min("status_id").alias("first_id"), F.count_distinct("status_id").alias("statuses"),
+        F.min("created_at").alias("started_at"), F.max("created_at").alias("last_at"),
+    )
+    return authors.groupBy("thread").agg(
+        F.min("first_id").alias("thread_id"), F.sum("statuses").alias("statuses"), F.count("user_handle").alias("authors"),
+        F.min("started_at").alias("started_at"), F.max("last_at").alias("last_at"),
+    ).drop("thread")

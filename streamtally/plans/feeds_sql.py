@@ -32,3 +32,17 @@ SELECT CAST(floor(epoch_ms(received_at) / 2000) AS BIGINT) AS tick, count(*) AS
 FROM mqtt_messages WHERE topic = 'sensors/0' AND try(decode(payload)) IS NULL
 GROUP BY 1
 """
+
+STATUS_THREADS_SQL = """
+WITH RECURSIVE statuses AS (SELECT DISTINCT status_id, user_handle, created_at, reply_to_id FROM status_feed)
+, links AS (
+    SELECT status_id AS a, reply_to_id AS b FROM statuses WHERE reply_to_id IS NOT NULL
+    UNION SELECT reply_to_id, status_id FROM statuses WHERE reply_to_id IS NOT NULL
+), reached AS (
+    SELECT status_id AS id, status_id AS other FROM statuses
+    UNION SELECT id, b FROM reached JOIN links ON a = other
+), root AS (SELECT id, min(other) AS thread FROM reached GROUP BY id)
+SELECT min(status_id) AS thread_id, count(DISTINCT status_id) AS statuses, count(DISTINCT user_handle) AS authors,
+       min(created_at) AS started_at, max(created_at) AS last_at
+FROM statuses JOIN root ON id = status_id GROUP BY thread
+"""

@@ -139,6 +139,7 @@ CASES = {
         None,
     ),
     "topic_message_values": (feeds.topic_message_values, feeds_sql.TOPIC_MESSAGE_VALUES_SQL, None),
+    "status_threads": (feeds.status_threads, feeds_sql.STATUS_THREADS_SQL, None),
     "status_text": (feeds.status_text, feeds_sql.STATUS_TEXT_SQL, None),
     "mqtt_topic_text": (feeds.mqtt_topic_text, feeds_sql.MQTT_TOPIC_TEXT_SQL, None),
     "mqtt_word_count": (feeds.mqtt_word_count, feeds_sql.MQTT_WORD_COUNT_SQL, None),
