@@ -54,6 +54,19 @@ def key_sessions(
     ).drop("_brk")
 
 
+def chunk_counts(
+    occurrences: DataFrame, key: str, tick_col: str = "tick", time_col: str = "broker_ts", chunk_ms: int = 100
+) -> DataFrame:
+    """``(key, tick, _chunk, _c)``: occurrences of each key per chunk of ``chunk_ms``. Counts of
+    several sets of occurrences add up, so they can be stored as rows arrive."""
+    staged = occurrences.withColumn("_chunk", _chunk_of(time_col, chunk_ms))
+    return staged.groupBy(key, tick_col, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _chunk_of(time_col: str, chunk_ms: int) -> Column:
+    return F.floor(F.unix_micros(time_col) / F.lit(chunk_ms * 1000.0)).cast("bigint")
+
+
 def running_totals(
     occurrences: DataFrame,
     key: str,
@@ -67,6 +80,7 @@ def running_totals(
     total_col: str = "total",
     time_col: str = "broker_ts",
     chunk_ms: int = 100,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``total_col`` to every occurrence: its key's running count in the order
     ``order_cols`` (which starts with ``time_col``), starting from the key's seed
@@ -77,10 +91,14 @@ def running_totals(
     divisor of the tick length), so one task numbers at most one key's
     occurrences of ``chunk_ms``; the chunk counts are prefix-summed along each
     key's chunks, whose number is bounded by the time span, not the data.
+
+    ``counts`` are ``chunk_counts`` of all occurrences ever seen, if they are stored.
+    ``occurrences`` can then be those of some whole chunks only.
     """
-    chunk = F.floor(F.unix_micros(time_col) / F.lit(chunk_ms * 1000.0)).cast("bigint")
-    staged = occurrences.withColumn("_chunk", chunk)
-    per_chunk = staged.groupBy(key, tick_col, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    staged = occurrences.withColumn("_chunk", _chunk_of(time_col, chunk_ms))
+    if counts is None:
+        counts = chunk_counts(occurrences, key, tick_col, time_col, chunk_ms)
+    per_chunk = counts.groupBy(key, tick_col, "_chunk").agg(F.sum("_c").alias("_c"))
     seed_col = None
     if seeds is not None:
         seed_col = "_seed"

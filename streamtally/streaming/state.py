@@ -1,19 +1,18 @@
-"""Running word totals as a stream: a total for every occurrence, with kept state.
+"""Running word totals as a stream: a total for every occurrence, in the order of the topic.
 
-``RunningTotalsSink`` numbers the occurrences of each micro-batch in arrival order
-(broker time, partition, offset, token position) on top of the state that the batch
-before it left: one row per word with its total and the last tick that touched it.
-The numbering is done by ``operators.running``, which splits the occurrences of a
-very common word over many tasks. Options:
+The total of an occurrence depends on its place in that order (broker time, partition,
+offset, token position), not on when its file landed: a late one raises the totals of
+those behind it. So ``OccurrenceSink`` keeps what totals are made of. For every
+micro-batch it writes the occurrences and the state that they add to, the number of
+each word's occurrences per 100 ms of broker time. ``word_totals`` reads the totals:
+it sums the state up to each chunk and numbers the occurrences within. Options:
 
 * seeds: words start at a given count, touched at ``seed_tick``;
-* idle reset: a word that reappears more than ``idle_ticks`` ticks after it was
-  last touched restarts from zero (its seed included), and the state of words idle
-  for that long is dropped.
+* idle reset: the count of a word that reappears more than ``idle_ticks`` ticks after
+  it was last touched is forgotten, its seed included, and restarts from zero.
 
-No occurrence is dropped as late: one that arrives behind others simply counts on.
-Totals and state are written per batch, and a batch only reads the state of earlier
-batches, so a replayed batch replaces its output by the same rows.
+A replayed batch replaces what it wrote, so nothing counts twice. ``compact`` merges the
+state of many batches into one.
 
 ``fold_stream`` keeps a user-chosen state per word with ``applyInPandasWithState``:
 each micro-batch's counts of a word are folded into it tick by tick with a
@@ -32,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamtally.functions.time import tick_of
 from streamtally.operators.fold import running_sum
-from streamtally.operators.running import running_totals
+from streamtally.operators.running import chunk_counts, running_totals
 from streamtally.plans.words import IDLE_TICKS, occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table, read_table_stream, read_written
@@ -41,19 +40,16 @@ from streamtally.streaming.runner import run_available_now
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = ["broker_ts", "partition", "offset", "pos"]
-OUTPUT = "topic string, partition int, offset bigint, pos int, tick bigint, word string, total bigint"
-TOTALS = f"{OUTPUT}, broker_ts timestamp, batch_id bigint"
-STATE = "word string, n bigint, last_tick bigint, batch_id bigint"
+OCCURRENCES = "topic string, partition int, offset bigint, broker_ts timestamp, tick bigint, pos int, word string, batch_id bigint"
+COUNTS = "word string, tick bigint, _chunk bigint, _c bigint, batch_id bigint"
+MERGED = "word string, tick bigint, _chunk bigint, _c bigint, through bigint"
 
 
-class RunningTotalsSink:
-    """``foreachBatch`` sink writing per-occurrence totals and the state of words under ``root``."""
+class OccurrenceSink:
+    """``foreachBatch`` sink writing word occurrences and their counts per chunk of time under ``root``."""
 
-    def __init__(self, root: str, seeds: DataFrame | None = None, idle_ticks: int | None = None, seed_tick: int | None = None):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.seeds = seeds
-        self.idle_ticks = idle_ticks
-        self.seed_tick = seed_tick
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (
@@ -64,33 +60,51 @@ class RunningTotalsSink:
             .parquet(f"{self.root}/{name}")
         )
 
-    def _state_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        earlier = read_written(spark, f"{self.root}/state", STATE).where(F.col("batch_id") < batch_id)
-        newest = earlier.agg(F.max("batch_id")).first()[0]
-        if newest is not None:
-            return earlier.where(F.col("batch_id") == newest).drop("batch_id")
-        if self.seeds is None:
-            return spark.createDataFrame([], "word string, n bigint, last_tick bigint")
-        return self.seeds.select("word", F.col("n").cast("bigint").alias("n"), F.lit(self.seed_tick).cast("bigint").alias("last_tick"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = self._state_before(spark, batch_id)
-        totals = running_totals(
-            occurrences(text_lines(batch)), "word", ORDER, seeds=before, idle_ticks=self.idle_ticks, seed_tick_col="last_tick"
-        )
-        self._write(totals.select("topic", "partition", "offset", "pos", "tick", "word", "total", "broker_ts"), "totals", batch_id)
-        written = read_written(spark, f"{self.root}/totals", TOTALS).where(F.col("batch_id") == batch_id)
-        touched = written.groupBy("word").agg(
-            F.max_by("total", F.struct(*ORDER)).alias("new_n"), F.max("tick").alias("new_tick")
-        )
-        after = before.join(touched, "word", "full").select(
-            "word", F.coalesce("new_n", "n").alias("n"), F.greatest("last_tick", "new_tick").alias("last_tick")
-        )
-        if self.idle_ticks is not None:
-            newest = F.greatest(before.agg(F.max("last_tick")).scalar(), touched.agg(F.max("new_tick")).scalar())
-            after = after.where(F.col("last_tick") + self.idle_ticks >= newest)
-        self._write(after, "state", batch_id)
+        self._write(occurrences(text_lines(batch)), "occurrences", batch_id)
+        written = read_written(batch.sparkSession, f"{self.root}/occurrences", OCCURRENCES)
+        self._write(chunk_counts(written.where(F.col("batch_id") == batch_id), "word"), "counts", batch_id)
+
+
+def _stored_counts(spark: SparkSession, root: str, last_batch: int | None = None) -> DataFrame:
+    """The newest merged counts and those of later batches, up to ``last_batch``."""
+    merged = read_written(spark, f"{root.rstrip('/')}/merged", MERGED)
+    through = merged.agg(F.max("through")).scalar()
+    newer = read_written(spark, f"{root.rstrip('/')}/counts", COUNTS).where(through.isNull() | (F.col("batch_id") > through))
+    if last_batch is not None:
+        newer = newer.where(F.col("batch_id") <= last_batch)
+    return merged.where(F.col("through") == through).drop("through").unionByName(newer.drop("batch_id"))
+
+
+def compact(spark: SparkSession, root: str) -> int | None:
+    """Merge the stored counts under ``root`` and return the last batch covered, so that readers
+    open one table and a few recent batches. An interrupted run can be repeated."""
+    newest = read_written(spark, f"{root.rstrip('/')}/counts", COUNTS).agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        counts = _stored_counts(spark, root, newest).groupBy("word", "tick", "_chunk").agg(F.sum("_c").alias("_c"))
+        # Rows are cut loose from the files that a repeated run replaces.
+        counts.checkpoint(eager=True).write.mode("overwrite").parquet(f"{root.rstrip('/')}/merged/through={newest}")
+    return newest
+
+
+def word_totals(
+    spark: SparkSession,
+    root: str,
+    seeds: DataFrame | None = None,
+    idle_ticks: int | None = None,
+    seed_tick: int | None = None,
+    since_tick: int | None = None,
+) -> DataFrame:
+    """The running total of every occurrence stored under ``root``, or of those from ``since_tick``
+    on. Earlier occurrences are then not read again, only their counts."""
+    rows = read_written(spark, f"{root.rstrip('/')}/occurrences", OCCURRENCES)
+    if since_tick is not None:
+        rows = rows.where(F.col("tick") >= since_tick)
+    totals = running_totals(
+        rows, "word", ORDER, seeds=seeds, idle_ticks=idle_ticks, seed_tick=F.lit(seed_tick).cast("bigint"),
+        counts=_stored_counts(spark, root),
+    )
+    return totals.select("topic", "partition", "offset", "pos", "tick", "word", "total")
 
 
 def run_running_totals(
@@ -102,13 +116,12 @@ def run_running_totals(
     seed_tick: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Number the word occurrences of the landed text topic into ``root`` and return
-    everything written so far. Run it again with the same ``root`` to resume."""
+    """Store the word occurrences of the landed text topic under ``root`` and return the totals of
+    all stored so far. Run it again with the same ``root`` to resume."""
     use_utc(spark)
     stream = read_table_stream(spark, folder, "text_messages", max_files_per_trigger)
-    sink = RunningTotalsSink(root, seeds, idle_ticks, seed_tick)
-    run_available_now(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
-    return read_written(spark, f"{root}/totals", TOTALS).drop("broker_ts", "batch_id")
+    run_available_now(stream.writeStream.foreachBatch(OccurrenceSink(root)), f"{root}/_checkpoint")
+    return word_totals(spark, root, seeds, idle_ticks, seed_tick)
 
 
 def first_tick(spark: SparkSession, folder: str) -> int | None:
