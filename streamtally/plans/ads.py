@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.payloads import AD_FIELDS, parse_ad_messages
 from streamtally.functions.time import epoch_millis, epoch_window_start, tick_of
-from streamtally.operators.lookups import UNKNOWN, join_with_default
+from streamtally.operators.lookups import UNKNOWN, join_as_of, join_with_default
 from streamtally.operators.sketches import merged_estimate, sketch_per_group
 from streamtally.operators.ticks import tick_range
 from streamtally.operators.watermark import watermark_per_tick
@@ -61,7 +61,13 @@ def _load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def campaign_of(per_ad: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Attach ``campaign_id`` to rows keyed by ``ad_id``; misses become ``UNKNOWN``."""
+    """Attach ``campaign_id`` to rows keyed by ``ad_id``; misses become ``UNKNOWN``.
+
+    If the lookup tells from which arrival tick on an ad has its campaign (``since_tick``),
+    rows take the campaign of their own ``tick``.
+    """
+    if "since_tick" in campaigns.columns:
+        return join_as_of(per_ad, campaigns, "ad_id", "campaign_id", "tick", "since_tick", UNKNOWN)
     return join_with_default(per_ad, campaigns, "ad_id", "campaign_id", UNKNOWN)
 
 

@@ -6,9 +6,11 @@ Each micro-batch is parsed once (and kept for the two writes below), then:
 * invalid messages go to the quarantine ``rejects/`` with their reason;
 * views are counted per (tick, campaign, window), one row per ad first so that a
   hot ad is one row per window before the lookup join, and written to
-  ``deltas/`` with the batch's processing time as ``time_updated``.
+  ``deltas/`` with the batch's processing time as ``time_updated``;
+* campaign windows that no earlier batch has seen, or only at a later tick, are
+  entered in ``registry/`` with stable ids.
 
-Both writes replace the partition ``batch_id=<id>`` (dynamic partition
+All writes replace the partition ``batch_id=<id>`` (dynamic partition
 overwrite), so a batch replayed after a failure, or written twice, replaces its
 earlier output instead of adding to it: the counters are exactly-once although
 the sink runs at least once. Readers sum the deltas:
@@ -16,7 +18,7 @@ the sink runs at least once. Readers sum the deltas:
 * ``counters``  ``(campaign_id, window_time, seen_count, time_updated)``;
 * ``compact``   folds the deltas into a snapshot, so readers need not scan every
                 batch ever written;
-* ``registry``  each campaign's windows by first sighting, with stable ids;
+* ``registry``  each campaign's windows by first sighting, from the registry alone;
 * ``history``   the running count of each window after each batch tick.
 
 Deltas grow by one small partition per batch; ``rebuild_counters`` recomputes
@@ -35,8 +37,10 @@ from pyspark.sql import types as T
 from streamtally.plans.ads import (
     campaign_of,
     campaign_views_table,
+    list_id,
     parsed_messages,
     registry_from_first_ticks,
+    window_id,
 )
 from streamtally.functions.payloads import AD_FIELDS
 from streamtally.functions.time import epoch_window_start
@@ -79,13 +83,17 @@ class CounterSink:
     """``foreachBatch`` sink writing per-batch counter deltas and rejects under ``root``.
 
     ``campaigns`` is the lookup table, or a function that reads it. The function is
-    called for every batch, so ads added while the stream runs find their campaign.
+    called for every batch, so ads added while the stream runs find their campaign. If
+    the lookup has a column ``since_tick``, a view takes the campaign its ad had at the
+    view's own tick, and a replayed batch gives the same counts whatever was added since.
     """
 
-    def __init__(self, campaigns: DataFrame | Callable[[], DataFrame], root: str, keep_events: bool = True):
+    def __init__(self, campaigns: DataFrame | Callable[[], DataFrame], root: str, keep_events: bool = True,
+                 keep_registry: bool = True):
         self.campaigns = campaigns
         self.root = root.rstrip("/")
         self.keep_events = keep_events
+        self.keep_registry = keep_registry
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Keep the batch's parse for the three writes below; the raw payload is
@@ -123,6 +131,20 @@ class CounterSink:
             _overwrite_partitions(deltas, f"{self.root}/deltas", "batch_id")
         finally:
             parsed.unpersist()
+        if self.keep_registry:
+            self._register(batch.sparkSession, batch_id)
+
+    def _register(self, spark: SparkSession, batch_id: int) -> None:
+        """Enter the windows that are new in this batch, judged by earlier batches only, so that a
+        replay enters the same ones. A window whose first view lands late is entered again, earlier."""
+        key = ["campaign_id", "window_time"]
+        seen = deltas(spark, self.root).where(F.col("batch_id") == batch_id).groupBy(*key).agg(F.min("tick").alias("first_tick"))
+        known = _first_ticks(spark, self.root, batch_id).withColumnRenamed("first_tick", "known_tick")
+        new = seen.join(known, key, "left").where("known_tick is null or first_tick < known_tick").select(
+            *key, "first_tick", window_id(F.col("campaign_id"), F.col("window_time")).alias("window_id"),
+            list_id(F.col("campaign_id")).alias("list_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        _overwrite_partitions(new, f"{self.root}/registry", "batch_id")
 
 
 def deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -200,12 +222,36 @@ def compact(spark: SparkSession, root: str) -> int | None:
     return int(newest)
 
 
+REGISTRY = "campaign_id string, window_time bigint, first_tick bigint, window_id string, list_id string"
+
+
+def _first_ticks(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
+    """``(campaign_id, window_time, first_tick)`` of every registered window, from the newest merged
+    registry and the entries of later batches."""
+    merged = read_written(spark, f"{root.rstrip('/')}/registered", f"{REGISTRY}, through bigint")
+    entries = read_written(spark, f"{root.rstrip('/')}/registry", f"{REGISTRY}, batch_id bigint")
+    if before_batch is not None:
+        merged, entries = merged.where(F.col("through") < before_batch), entries.where(F.col("batch_id") < before_batch)
+    through = merged.agg(F.max("through")).scalar()
+    columns = ["campaign_id", "window_time", "first_tick"]
+    newer = entries.where(through.isNull() | (F.col("batch_id") > through)).select(*columns)
+    rows = merged.where(F.col("through") == through).select(*columns).unionByName(newer)
+    return rows.groupBy("campaign_id", "window_time").agg(F.min("first_tick").alias("first_tick"))
+
+
 def registry(spark: SparkSession, root: str) -> DataFrame:
-    """Each campaign's windows, newest first sighting first, with stable ids."""
-    first = _folded(spark, root).groupBy("campaign_id", "window_time").agg(
-        F.min("first_tick").alias("first_tick")
-    )
-    return registry_from_first_ticks(first)
+    """Each campaign's windows, newest first sighting first, with stable ids, as registered under ``root``."""
+    return registry_from_first_ticks(_first_ticks(spark, root))
+
+
+def compact_registry(spark: SparkSession, root: str) -> int | None:
+    """Merge the entries of all batches so far into one table and return the last batch it covers."""
+    entries = read_written(spark, f"{root.rstrip('/')}/registry", f"{REGISTRY}, batch_id bigint")
+    newest = entries.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        merged = registry_from_first_ticks(_first_ticks(spark, root, newest + 1)).drop("position")
+        merged.checkpoint(eager=True).write.mode("overwrite").parquet(f"{root.rstrip('/')}/registered/through={newest}")
+    return newest
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
@@ -261,13 +307,17 @@ def run_counter_stream(
     max_files_per_trigger: int | None = None,
     timeout_s: int = 3600,
     keep_events: bool = True,
+    keep_registry: bool = False,
+    campaigns: Callable[[], DataFrame] | None = None,
 ) -> None:
     """Count ad views from the ad topic files landed in ``folder`` into ``root``,
     processing everything available now; rerun with the same ``root`` to resume.
-    ``keep_events`` also writes the clean table of valid events."""
+    ``keep_events`` also writes the clean table of valid events, ``keep_registry`` the registry
+    of windows. ``campaigns`` reads the lookup for each batch, by default the landed one."""
     use_utc(spark)
     stream = read_table_stream(spark, folder, "ad_messages", max_files_per_trigger)
-    sink = CounterSink(lambda: read_table(spark, folder, "ad_campaigns"), root, keep_events)
+    lookup = campaigns or (lambda: read_table(spark, folder, "ad_campaigns"))
+    sink = CounterSink(lookup, root, keep_events, keep_registry)
     writer = stream.writeStream.foreachBatch(sink)
     run_available_now(writer, f"{root.rstrip('/')}/_checkpoint", timeout_s)
 
@@ -280,6 +330,18 @@ def ad_campaign_views(spark: SparkSession, folder: str) -> DataFrame:
     return counters(spark, root).select("campaign_id", "window_time", "seen_count", "time_updated")
 
 
+def ad_campaign_views_as_of(spark: SparkSession, folder: str, campaigns: Callable[[], DataFrame]) -> DataFrame:
+    """Views per campaign and window while ads are still being added to the lookup.
+
+    ``campaigns`` is called for every batch and returns the lookup as it then stands, with the
+    arrival tick ``since_tick`` from which each row holds. A view of an ad that is added later stays
+    under ``UNKNOWN``.
+    """
+    root = new_run_folder(spark, "ad_campaign_views_as_of")
+    run_counter_stream(spark, folder, root, keep_events=False, campaigns=campaigns)
+    return counters(spark, root).select("campaign_id", "window_time", "seen_count")
+
+
 # ---------------------------------------------------------------- rebuild
 
 
@@ -355,7 +417,7 @@ def ad_counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def ad_window_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's window list as the streaming pipeline registers it."""
     root = new_run_folder(spark, "ad_window_registry")
-    run_counter_stream(spark, folder, root, keep_events=False)
+    run_counter_stream(spark, folder, root, keep_events=False, keep_registry=True)
     return registry(spark, root)
 
 

@@ -32,9 +32,9 @@ def test_ad_counters_survive_restart_and_repeated_batch(spark, sf001, tmp_path,
     pieces = cut_table(sf001, "ad_messages", "broker_ts", 3)
     land(landed, "ad_messages", pieces[0], 0)
     land(landed, "ad_messages", pieces[1], 1)
-    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1)
+    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1, keep_registry=True)
     land(landed, "ad_messages", pieces[2], 2)
-    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1)
+    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1, keep_registry=True)
     assert ad_counters.deltas(spark, root).select("batch_id").distinct().count() == 3
 
     messages, campaigns = ads._load(spark, sf001)
@@ -174,11 +174,11 @@ def test_compaction_keeps_counts_and_can_be_rerun(spark, sf001, tmp_path, root):
     pieces = cut_table(sf001, "ad_messages", "broker_ts", 3)
     land(landed, "ad_messages", pieces[0], 0)
     land(landed, "ad_messages", pieces[1], 1)
-    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1)
+    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1, keep_registry=True)
     assert ad_counters.compact(spark, root) == 1
     assert ad_counters.compact(spark, root) == 1
     land(landed, "ad_messages", pieces[2], 2)
-    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1)
+    ad_counters.run_counter_stream(spark, landed, root, max_files_per_trigger=1, keep_registry=True)
 
     messages, campaigns = ads._load(spark, sf001)
     expected = ads.campaign_views_table(messages, campaigns)
