@@ -13,18 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.session import new_run_folder
+from streamtally.sources.kept import keep
+from streamtally.sources.tables import read_table
 
-
-def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+__all__ = ["keep", "keep_bucketed", "read_corpus_table", "row_key", "without"]
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and return it read back from there."""
-    spark = df.sparkSession
-    path = new_run_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All files of a table: ``<name>*.parquet`` in ``folder``."""
+    return read_table(spark, folder, name)
 
 
 def keep_bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
