@@ -99,8 +99,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, read back from the shards written."""
-    path = sharding.write_shards(read_corpus_table(spark, folder, "documents"), SHARDS)
-    return spark.read.parquet(path).select("doc_id", "slot", "shard")
+    docs = read_corpus_table(spark, folder, "documents")
+    return sharding.read_shards(docs, sharding.write_shards(docs, SHARDS)).select("doc_id", "slot", "shard")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

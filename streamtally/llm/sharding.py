@@ -12,6 +12,7 @@ from __future__ import annotations
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.session import new_run_folder
 
@@ -46,8 +47,16 @@ def assign_shards(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> Dat
 
 def write_shards(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> str:
     """Write ``docs`` as Parquet with a folder per shard below the shared folder, and
-    return the path. Rows of a shard come together; a large one is split over tasks."""
+    return the path. Rows of a shard come together; a large one is split over tasks.
+    An empty table gives a folder without shards, which ``read_shards`` reads as empty."""
     path = new_run_folder(docs.sparkSession, "shards")
     dealt = assign_shards(docs, shards, slots)
     dealt.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
     return path
+
+
+def read_shards(docs: DataFrame, path: str) -> DataFrame:
+    """What ``write_shards`` wrote at ``path`` for a table with the columns of ``docs``."""
+    fields = [f for f in docs.schema.fields if f.name not in ("slot", "shard")]
+    schema = T.StructType([*fields, T.StructField("slot", T.IntegerType()), T.StructField("shard", T.StringType())])
+    return docs.sparkSession.read.schema(schema).parquet(path)
