@@ -36,6 +36,9 @@ CHUNK_BYTES = 16_000_000
 #: The characters that Unicode calls white space, which is what the pattern means by it; Python's own ``\\s`` has more.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]?[^{SPACE}]+(?:[{SPACE}]+(?![^{SPACE}]))?|[{SPACE}]+(?![^{SPACE}])")
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if re.fullmatch(f"[{SPACE}]", c))
+#: White space longer than this is encoded apart: the library fails on a million characters of it.
+LONG_BLANK = 1000
 BARE = re.compile(r" [^\s\0]")
 AS_IT_IS = "\0"
 SEPARATOR = b"\xff"  # no UTF-8 text holds this byte
@@ -137,7 +140,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     """``(doc_id, ids)``: the token ids of every row of ``docs`` as an array.
 
     ``ranks`` gives the vocabulary (see ``token_bytes``). Special tokens are not
-    recognised; null texts count as empty and have no ids.
+    recognised; null texts count as empty and have no ids. White space at the end of a
+    word is a piece of its own, however long it is.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = keep_bucketed(_chunks(docs, size // CHUNK_BYTES + 1), "word-positions", "chunk")
@@ -147,13 +151,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
         import tiktoken
 
         tokenizer = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+        blank = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=shared.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
         out = []
+
+        def ids_of(word: str) -> list[int]:
+            visible = word.rstrip(BLANKS)
+            if len(word) - len(visible) <= LONG_BLANK:
+                return tokenizer.encode_ordinary(word)
+            return tokenizer.encode_ordinary(visible) + blank.encode_ordinary(word[len(visible) :])
+
         for chunk, part, words in zip(*(table.column(c).to_pylist() for c in ("chunk", "part", "words"))):
             found = []
             for word in zstandard.decompress(words).split(SEPARATOR):
                 if word not in known:
-                    known[word] = tokenizer.encode_ordinary(plain_word(word.decode()))
+                    known[word] = ids_of(plain_word(word.decode()))
                 found.append(known[word])
             counts = np.fromiter(map(len, found), np.uint32, len(found))
             flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
