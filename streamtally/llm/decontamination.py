@@ -24,8 +24,8 @@ STRETCH = 13
 #: Words compared on either side of a hit.
 REACH = STRETCH - SPAN
 MIN_EQUAL = 0.8
-#: Seeds of the benchmark up to this number are broadcast (24 bytes each).
-BROADCAST_SEEDS = 2_000_000
+#: Seeds of the benchmark up to this number are broadcast, with the 18 words around each (200 bytes, 50 MB in all).
+BROADCAST_SEEDS = 250_000
 
 
 def _words(text: Column) -> Column:
@@ -56,6 +56,12 @@ def _with_seeds(texts: DataFrame, *columns: Column | str) -> DataFrame:
     return each.withColumn("at", F.col("n") % F.col("per_mask")).drop("n", "per_mask")
 
 
+def _near(words: Column | str, at: Column | str) -> Column:
+    """The words of the window at ``at`` and ``REACH`` more on either side, and where they begin."""
+    first = F.greatest(F.col(at) - REACH, F.lit(0))
+    return F.struct(F.slice(words, first + 1, F.col(at) - first + SPAN + REACH).alias("words"), first.alias("at"))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_word, last_word, similarity, key_id, key_hash)``:
     one row for every document and benchmark passage that it holds.
@@ -66,34 +72,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages of under 8 words hold no evidence. Repeated rows of ``docs`` give one
     row. A benchmark too large to broadcast is joined by a shuffle.
     """
-    items = keep(
-        _with_seeds(benchmark, F.col("item_id"))
-        .select("item_id", F.col("words").alias("item_words"), F.col("seed").alias("item_seed"), F.col("at").alias("item_at")),
+    lookup = keep(
+        _with_seeds(benchmark, F.col("item_id")).where("seed is not null").select(
+            "item_id", F.col("seed").alias("item_seed"), F.col("at").alias("item_at"), F.size("words").alias("item_size"),
+            _near("words", "at").alias("item_near")).distinct(),
         "benchmark-seeds",
     )
-    lookup = items.select("item_id", "item_seed", "item_at").distinct()
-    texts = items.select("item_id", "item_words").distinct()
-    if items.count() <= BROADCAST_SEEDS:
-        lookup, texts = F.broadcast(lookup), F.broadcast(texts)
-    hits = (
-        _with_seeds(docs, F.col("doc_id"), *row_key())
-        .join(lookup, F.col("seed") == F.col("item_seed"))
-        .select("doc_id", "key_id", "key_hash", "item_id", "item_at",
-                (F.col("at") - F.col("item_at")).alias("shift"),
-                F.slice("words", F.greatest(F.col("at") - REACH, F.lit(0)) + 1, SPAN + 2 * REACH).alias("near"),
-                F.greatest(F.col("at") - REACH, F.lit(0)).alias("near_at"))
-        .join(texts, "item_id")
-    )
-    length = F.least(F.lit(STRETCH), F.size("item_words"))
+    seeds, near = _with_seeds(docs, F.col("doc_id"), *row_key()), _near("words", "at")
+    if lookup.count() <= BROADCAST_SEEDS:
+        lookup = F.broadcast(lookup)  # and the words near a seed are cut out for hits only
+    else:
+        seeds, near = seeds.select("doc_id", "key_id", "key_hash", "seed", "at", near.alias("near")), F.col("near")
+    hits = seeds.join(lookup, F.col("seed") == F.col("item_seed")).select(
+        "doc_id", "key_id", "key_hash", "item_id", "item_at", "item_size", "item_near",
+        (F.col("at") - F.col("item_at")).alias("shift"), near.alias("near"))
+    length = F.least(F.lit(STRETCH), F.col("item_size"))
 
     def equal(j: Column) -> Column:
-        return F.get("item_words", j) == F.get("near", j + F.col("shift") - F.col("near_at"))
+        word = F.get("item_near.words", j - F.col("item_near.at"))
+        return word == F.get("near.words", j + F.col("shift") - F.col("near.at"))
 
     def agreement(start: Column) -> Column:
         return F.struct(F.size(F.filter(F.sequence(start, start + length - 1), equal)).alias("equal"), start.alias("start"))
 
     starts = F.sequence(
-        F.greatest(F.col("item_at") + SPAN - length, F.lit(0)), F.least(F.col("item_at"), F.size("item_words") - length)
+        F.greatest(F.col("item_at") + SPAN - length, F.lit(0)), F.least(F.col("item_at"), F.col("item_size") - length)
     )
     best = hits.select(
         "doc_id", "key_id", "key_hash", "item_id", "shift", length.alias("length"), F.array_max(F.transform(starts, agreement)).alias("best")
