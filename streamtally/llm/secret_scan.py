@@ -1,14 +1,18 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Known forms are values assigned to a name such as ``password``, access keys and
-long hexadecimal strings. Other secrets show by their randomness. Every long token
-is put through a battery of tests: are the letters of its encoding (hexadecimal,
-base 32, base 64 or another) equally frequent (chi-squared), and are neighbours unrelated
-(serial correlation)? A token that fails one isn't random. The runs test then asks
-how likely an ordinary token of that length changes so often between small
-letters, capitals, digits and signs. As a corpus holds very many ordinary tokens,
-the limit for this probability comes from the Benjamini-Hochberg procedure, for
+long hexadecimal strings. Other secrets show by their randomness. For every long token
+the encoding is inferred (hexadecimal, base 32, base 64 or another), and a token whose
+letters aren't equally frequent in it (chi-squared) or depend on their neighbours
+(serial correlation) isn't random. How unlike ordinary text a token is, three tests tell:
+its share of letters that are rare in words, how seldom it changes between vowels
+and consonants, and the runs of small letters, capitals, digits and signs. Their
+probabilities are combined into one (Fisher). As a corpus holds very many ordinary tokens,
+the limit for it comes from the Benjamini-Hochberg procedure, for
 each range of lengths by itself, so that short tokens need stronger evidence.
+
+Keys of digits only look like any number, and are found by the name before them alone. Very
+long tokens are judged like others: data embedded as base 64, such as an image, is reported too.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -34,7 +39,9 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Encodings by the first pattern that fits, with the number of their letters.
 ENCODINGS = (
+    (re.compile(r"[0-9]+"), 10),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
+    (re.compile(r"[a-z]+|[A-Z]+"), 26),
     (re.compile(r"[a-z2-7]+=*|[A-Z2-7]+=*"), 32),
     (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36),
     (re.compile(r"[A-Za-z]+"), 52),
@@ -44,6 +51,12 @@ ENCODINGS = (
 LENGTHS = (20, 28, 40, 64)
 #: How often the kind of character changes within ordinary tokens (names, links, words), per character.
 ORDINARY_CHANGES = 0.12
+#: Letters that make up under a sixth of words in English and its neighbours, and over a third of the alphabet.
+RARE, ORDINARY_RARE = frozenset("bjkpqvwxyz"), 0.16
+#: How often a vowel follows a consonant or the other way round within words, per letter.
+VOWELS, ORDINARY_TURNS = frozenset("aeiou"), 0.55
+#: Tokens up to this length are remembered once judged.
+REMEMBERED = 256
 #: A token isn't random if a test finds it this unlikely for a random one.
 NOT_RANDOM = 1e-3
 FALSE_DISCOVERIES = 1e-3
@@ -58,14 +71,24 @@ def _kind_of(char: str) -> int:
     return 0 if char.islower() else 1 if char.isupper() else 2 if char.isdigit() else 3
 
 
-@lru_cache(maxsize=65536)
-def evidence(token: str) -> int:
-    """How strongly ``token`` looks random: ``-10 log10 p`` of the runs test against
-    ordinary tokens, at most 300; 0 if the other tests show that it isn't random."""
+def _log_tail(n: int, least: int, rate: float) -> float:
+    """The natural logarithm of the chance of ``least`` or more hits in ``n`` tries."""
+    if least <= n * rate:
+        return 0.0
+    first = math.lgamma(n + 1) - math.lgamma(least + 1) - math.lgamma(n - least + 1)
+    first += least * math.log(rate) + (n - least) * math.log1p(-rate)
+    total = term = 1.0  # of the other terms, beside the first
+    for hits in range(least, n):
+        term *= (n - hits) / (hits + 1) * rate / (1 - rate)
+        total += term
+        if term < 1e-9 * total:
+            break
+    return min(0.0, first + math.log(total))
+
+
+def _looks_random(token: str) -> bool:
+    """Whether the letters of the token's encoding are equally frequent and unrelated to their neighbours."""
     n, letters = len(token), next(k for form, k in ENCODINGS if form.fullmatch(token))
-    changes = sum(_kind_of(a) != _kind_of(b) for a, b in zip(token, token[1:]))
-    if changes <= ORDINARY_CHANGES * n:
-        return 0
     uniformity = letters / n * sum(c * c for c in Counter(token).values()) - n
     cube = (uniformity / (letters - 1)) ** (1 / 3) if uniformity > 0 else 0.0  # Wilson and Hilferty's normal form
     spread = 2 / (9 * (letters - 1))
@@ -73,10 +96,31 @@ def evidence(token: str) -> int:
     mean = sum(codes) / n
     variance = sum((c - mean) ** 2 for c in codes)
     serial = sum((a - mean) * (b - mean) for a, b in zip(codes, codes[1:])) / variance if variance else 1.0
-    if min(_normal_tail((cube - 1 + spread) / math.sqrt(spread)), 2 * _normal_tail(abs(serial) * math.sqrt(n))) < NOT_RANDOM:
-        return 0
-    p = sum(math.comb(n - 1, i) * ORDINARY_CHANGES**i * (1 - ORDINARY_CHANGES) ** (n - 1 - i) for i in range(changes, n))
-    return min(MOST, int(-STEPS * math.log10(max(p, 1e-300))))
+    return min(_normal_tail((cube - 1 + spread) / math.sqrt(spread)), 2 * _normal_tail(abs(serial) * math.sqrt(n))) >= NOT_RANDOM
+
+
+def _unlike_text(token: str) -> float:
+    """Minus the natural logarithm of the chance that an ordinary token is as odd as this one."""
+    letters = [c for c in token.lower() if c.isalpha()]
+    turns = sum((a in VOWELS) != (b in VOWELS) for a, b in zip(letters, letters[1:]))
+    pairs = max(0, len(letters) - 1)
+    changes = sum(_kind_of(a) != _kind_of(b) for a, b in zip(token, token[1:]))
+    odd = -_log_tail(len(letters), sum(c in RARE for c in letters), ORDINARY_RARE)
+    odd -= _log_tail(pairs, pairs - turns, 1 - ORDINARY_TURNS) + _log_tail(len(token) - 1, changes, ORDINARY_CHANGES)
+    return odd - math.log(1 + odd + odd * odd / 2)  # the tail of chi-squared with a pair of degrees for each test
+
+
+def evidence(token: str) -> int:
+    """How strongly ``token`` looks random: ``-10 log10 p`` of the combined tests against ordinary
+    tokens, at most 300; 0 if its letters show that it isn't random."""
+    found = min(MOST, int(STEPS * _unlike_text(token) / math.log(10)))
+    return found if found > 0 and _looks_random(token) else 0
+
+
+def remembering() -> Callable[[str], int]:
+    """``evidence`` with a memory for tokens that come again, of which long ones are left out."""
+    known = lru_cache(maxsize=65536)(evidence)
+    return lambda token: known(token) if len(token) <= REMEMBERED else evidence(token)
 
 
 def _group(length: int) -> int:
@@ -87,8 +131,10 @@ def evidence_limits(docs: DataFrame) -> list[int]:
     """The evidence that a token needs, for each group of lengths, from all tokens of ``docs``."""
 
     def counter():
+        judge = remembering()
+
         def count(text: str | None) -> tuple[list[int]]:
-            return ([_group(len(t)) * (MOST + 1) + evidence(t) for t in TOKEN.findall(text or "")],)
+            return ([_group(len(t)) * (MOST + 1) + judge(t) for t in TOKEN.findall(text or "")],)
 
         return count
 
@@ -106,7 +152,7 @@ def evidence_limits(docs: DataFrame) -> list[int]:
     return limits
 
 
-def secret_spans(text: str | None, limits: list[int]) -> list[tuple[int, int, int]]:
+def secret_spans(text: str | None, limits: list[int], judge: Callable[[str], int] = evidence) -> list[tuple[int, int, int]]:
     """``(start, number in KINDS, end)`` of all secrets in ``text``, sorted; offsets in code points."""
     if not text:
         return []
@@ -118,7 +164,7 @@ def secret_spans(text: str | None, limits: list[int]) -> list[tuple[int, int, in
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in TOKEN.finditer(text):
         known = any(a < m.end() and m.start() < b for a, _, b in spans)
-        if not known and evidence(m[0]) >= limits[_group(len(m[0]))]:
+        if not known and judge(m[0]) >= limits[_group(len(m[0]))]:
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
@@ -129,7 +175,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     limits = evidence_limits(docs)
 
     def scanner():
-        return lambda text: ([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in secret_spans(text, limits)],)
+        judge = remembering()
+        return lambda text: ([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in secret_spans(text, limits, judge)],)
 
     return map_texts(docs.select("doc_id", "text"), scanner, "secrets array<struct<kind:string,start:int,end:int>>")
 
@@ -139,9 +186,9 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     there is such a column, is brought up to date; other columns stay as they are."""
     limits = evidence_limits(docs)
 
-    def clean(text: str | None) -> str | None:
+    def clean(text: str | None, judge: Callable[[str], int]) -> str | None:
         parts, done = [], 0
-        for start, _, end in secret_spans(text, limits):
+        for start, _, end in secret_spans(text, limits, judge):
             if start >= done:
                 parts += [text[done:start], mask]
             done = max(done, end)
@@ -149,7 +196,8 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     @F.arrow_udf("string")
     def cleaned(texts: pa.Array) -> pa.Array:
-        return pa.array([clean(t.as_py()) for t in texts], pa.string())
+        judge = remembering()
+        return pa.array([clean(t.as_py(), judge) for t in texts], pa.string())
 
     out = docs.withColumn("text", cleaned("text"))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
