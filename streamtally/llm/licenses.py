@@ -1,11 +1,15 @@
-"""License notices in texts.
+"""License notices and license texts in documents.
 
-Templates of notices are cut into overlapping word triples. Winnowing keeps the
+Templates are cut into overlapping word triples. Winnowing keeps the
 least hash of every few triples in a row, and an inverted index lists where in
 which template each kept triple stands. Triples of a text that are in the index
 name a template and a place in the text. There the words of both are aligned in a
 narrow band, so that added, lost and changed words cost little, and the matched
 share of the template decides.
+
+Licenses of a family differ in a word or a number. In a short notice these marks must be
+the same in text and template, none missing and none added. Of several
+templates that match at a place, the one that accounts for most words is reported.
 """
 
 from __future__ import annotations
@@ -18,27 +22,58 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.arrow import map_texts
 
-#: Opening or standard notices of common licenses, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files (the \"Software\"), to deal in the Software without restriction",
-    ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-}
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
+law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+CONDITIONS OF ANY KIND, either express or implied."""
+#: Elements of Creative Commons licenses, as in their short and full names.
+CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+
+
+def _notices() -> dict[str, list[str]]:
+    """License texts and usual notices by SPDX identifier."""
+    found = {
+        "Apache-2.0": [APACHE, "Licensed under the Apache License, Version 2.0"],
+        "MIT": [MIT, "Released under the MIT License", "Licensed under the MIT License"],
+        "ISC": [ISC, "Licensed under the ISC License"],
+        "BSD-2-Clause": [BSD_2, "Licensed under the BSD 2-Clause License"],
+        "BSD-3-Clause": [BSD_3, "Licensed under the BSD 3-Clause License"],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    }
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        full = "-".join(CC_ELEMENTS[e] for e in kind.split("-"))
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            found[f"CC-{kind}-{version}"] = [
+                f"Licensed under CC {kind} {version}", f"licensed under a Creative Commons {full} {version} International License",
+                f"licensed under a Creative Commons {full} {version} Unported License",
+            ]
+    for short, name in GNU.items():
+        for version in {"GPL": "23", "LGPL": "3", "AGPL": "3"}[short]:
+            found[f"{short}-{version}.0"] = [
+                f"{name}, version {version}", f"{name} as published by the Free Software Foundation, either version {version} of the License",
+                f"{name} as published by the Free Software Foundation, version {version}", f"licensed under the {short} version {version}",
+            ]
+    return found
+
+
+#: Words that tell licenses of a family apart, beside all numbers.
+MARKS = frozenset(b"sa nc nd sharealike noncommercial noderivatives noderivs lesser affero library clause gpl lgpl agpl".split())
+#: From this length on a template is a whole text, whose numbers may be left out or others added.
+WHOLE_TEXT = 30
 GRAM = 3
 WINDOW = 2
 BAND = 4
@@ -60,19 +95,28 @@ class NoticeIndex:
         self.first_words = {gram[0] for gram in self.places}
 
     def find(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
-        """``(license, coverage, first word, last word)`` of the notices in ``text``."""
+        """``(license, coverage, first word, last word)`` of the notices in ``text``, one for each place."""
         words = (text or b"").translate(PLAIN).split()
         starts = {}
         for i in [i for i, w in enumerate(words) if w in self.first_words]:
             for number, place in self.places.get(tuple(words[i : i + GRAM]), ()):
                 starts.setdefault((number, (i - place) // BAND), i - place)
-        found: dict[tuple[str, int], tuple[str, float, int, int]] = {}
-        for (number, _), start in sorted(starts.items()):
+        found = []
+        for (number, _), start in starts.items():
             name, template = self.templates[number]
             share, first, last = align(template, words, start)
-            if share >= MIN_COVERAGE and share > found.get((name, last), (name, 0.0))[1]:
-                found[name, last] = (name, share, first, last)
-        return sorted(found.values(), key=lambda x: (x[2], x[0]))
+            if share >= MIN_COVERAGE and (len(template) >= WHOLE_TEXT or marks(template) == marks(words[first : last + 1])):
+                found.append((-share * len(template), -share, name, first, last))
+        chosen: list[tuple[str, float, int, int]] = []
+        for _, share, name, first, last in sorted(found):
+            if all(last < a or b < first for _, _, a, b in chosen):
+                chosen.append((name, -share, first, last))
+        return sorted(chosen, key=lambda x: x[2])
+
+
+def marks(words: list[bytes]) -> list[bytes]:
+    """The words that tell licenses apart, in order."""
+    return [w for w in words if w in MARKS or w.isdigit()]
 
 
 def align(template: list[bytes], words: list[bytes], start: int) -> tuple[float, int, int]:
@@ -97,8 +141,8 @@ def align(template: list[bytes], words: list[bytes], start: int) -> tuple[float,
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``(doc_id, license, coverage, start, end)``: one row for every notice found in
     ``docs``, with its place in code points. ``notices`` gives the texts to look for
-    by license. Null and empty texts have none, and repeated rows give repeated rows."""
-    index = NoticeIndex(notices or NOTICES)
+    by license. Where several overlap, the one that accounts for most words counts. Null and empty texts have none, and repeated rows give repeated rows."""
+    index = NoticeIndex(notices or _notices())
 
     def finder():
         def find(text: str | None) -> tuple[list[dict]]:
