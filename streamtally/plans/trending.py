@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import hashtag_filter, tokens, utf8_text
 from streamtally.functions.time import epoch_millis, tick_of
-from streamtally.operators.ranking import rank_within
+from streamtally.operators.ranking import rank_by_range, rank_within
 from streamtally.operators.sketches import trailing_distinct_estimate, trailing_heavy_hitters
 from streamtally.operators.ticks import tick_bounds, tick_range
 from streamtally.operators.trailing import count_per_tick, spread_window, trailing_window
 from streamtally.session import use_utc
+from streamtally.sources.kept import keep
 from streamtally.sources.tables import read_table
 
 # A report covers the last 30 two-second ticks (60 s) and lists the top 10 tags.
@@ -95,9 +96,8 @@ def trending_hashtags_topic(spark: SparkSession, folder: str, k: int = TOP) -> D
 def hashtag_rank_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every tick, the full ranking of all hashtags of the last 60 seconds."""
     _, counts = _status_window(spark, folder)
-    return top_tags(counts, None).select(
-        "tick", "tag", "n", F.col("position").cast("bigint").alias("position")
-    )
+    counts = keep(counts.select("tick", "tag", "n"), "hashtag-counts")
+    return rank_by_range(counts, ["tick"], [F.col("n").desc(), F.col("tag")]).select("tick", "tag", "n", "position")
 
 
 def tag_totals(statuses: DataFrame, counts: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def distinct_tags_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_hashtags_approx(
-    spark: SparkSession, folder: str, k: int = TOP, capacity: int = 1000
+    spark: SparkSession, folder: str, k: int = TOP, capacity: int = 999
 ) -> DataFrame:
     """Every tick, an approximate top ``k`` of the last 60 seconds from per-tick
     summaries of ``capacity`` tags; estimates overcount by at most 1/(capacity+1)

@@ -31,6 +31,7 @@ from streamtally.operators.fold import fold_per_key, running_sum
 from streamtally.operators.lookups import join_static
 from streamtally.operators.ranking import rank_within
 from streamtally.operators.running import idle_resets, running_totals
+from streamtally.operators.spread import spread_report, spread_ticks
 from streamtally.operators.ticks import tick_bounds
 from streamtally.operators.trailing import count_per_tick, dense_running_sum, trailing_window
 from streamtally.session import use_utc
@@ -88,24 +89,17 @@ def word_count_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_repartitioned(
     spark: SparkSession, folder: str, partitions: int = PARTITIONS
 ) -> DataFrame:
-    """Per-tick word counts after spreading the lines of each tick over ``partitions``.
-
-    Every tick has its own ``partitions``, so the number of tasks grows with the table.
-    """
-    part = F.pmod(F.col("offset"), F.lit(partitions))
-    lines = text_lines(_messages(spark, folder).repartition(tick_of("broker_ts"), part))
+    """Per-tick word counts after spreading the lines of each tick evenly over ``partitions``,
+    which ``batch_partition_profile`` reports."""
+    lines = spread_ticks(text_lines(_messages(spark, folder)), partitions)
     return per_batch_counts(occurrences(lines))
 
 
 def batch_partition_profile(
     spark: SparkSession, folder: str, partitions: int = PARTITIONS
 ) -> DataFrame:
-    """For every tick, the partitions its lines occupy after an even spread, and its rows."""
-    lines = _messages(spark, folder).repartition(partitions)
-    tagged = lines.select(tick_of("broker_ts").alias("tick"), F.spark_partition_id().alias("_p"))
-    return tagged.groupBy("tick").agg(
-        F.countDistinct("_p").alias("partitions"), F.count(F.lit(1)).alias("rows")
-    )
+    """For every tick, the partitions its lines are spread over and how many lines these hold."""
+    return spread_report(spread_ticks(text_lines(_messages(spark, folder)).select("tick"), partitions))
 
 
 def batch_preview(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:

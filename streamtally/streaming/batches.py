@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import tick_of
+from streamtally.operators.spread import spread_report, spread_ticks
 from streamtally.plans.words import occurrences, per_batch_counts, text_lines
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.lookup import parse_lookup_lines
@@ -119,28 +120,23 @@ def word_count_per_stream_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_profile(partitions: int) -> Transform:
-    """A per-batch transform: spread the batch evenly over ``partitions`` and
-    report, per tick, how many partitions hold its rows and how many rows it has."""
+    """A per-batch transform: spread each tick of the batch evenly over ``partitions`` and
+    report how many partitions hold its rows and how many rows these have."""
 
     def transform(batch: DataFrame) -> DataFrame:
-        spread = batch.repartition(partitions).select(
-            tick_of("broker_ts").alias("tick"), F.spark_partition_id().alias("_p")
-        )
-        return spread.groupBy("tick").agg(
-            F.countDistinct("_p").alias("partitions"), F.count(F.lit(1)).alias("rows")
-        )
+        return spread_report(spread_ticks(batch.select(tick_of("broker_ts").alias("tick")), partitions))
 
     return transform
 
 
 def batch_partition_profile(spark: SparkSession, folder: str, partitions: int = 5) -> DataFrame:
     """For every micro-batch of the text topic and every tick in it, the partitions
-    its lines occupy after spreading the batch over ``partitions``."""
+    its lines occupy after spreading each tick over ``partitions``, with the least and most lines of one."""
     use_utc(spark)
     root = new_run_folder(spark, "batch_partition_profile")
     stream = read_table_stream(spark, folder, "text_messages")
     run_per_batch(stream, partition_profile(partitions), root)
-    return batch_results(spark, root, "tick bigint, partitions bigint, rows bigint, batch_id bigint")
+    return batch_results(spark, root, "tick bigint, partitions bigint, rows bigint, fewest bigint, most bigint, batch_id bigint")
 
 
 def console_preview(stream: DataFrame, rows: int = 10, every: str = "2 seconds"):
