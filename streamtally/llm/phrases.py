@@ -5,12 +5,12 @@ joins two overlapping nodes: it is a run of ``MAX_WORDS`` words, weighted by how
 occurs. Only edges are counted. What flows out of a node, and what ends on it because the
 piece of text does, adds up to the count of that node, and so on down to single words.
 
-Stretches of text without a rare step are first merged into paths: a path that
-is walked a thousand times is one row with a weight, whatever its length, and only
-distinct paths are cut into edges. A step is rare if its two words can't stand
-together ``min_count`` times; no phrase that counts contains one. Which steps are
-rare is read off a table of fixed size, in which steps share cells. A shared cell
-may keep a rare step, which costs time, but never loses a common one.
+Stretches of common edges are first merged into paths: a passage that is written a
+thousand times is one row with a weight, whatever its length, and only distinct paths
+are cut into edges. An edge stops before the word that makes it rare, as no longer
+phrase can count there. What is rare is read off a table of fixed size, in which
+phrases share cells. A shared cell may keep a rare phrase, which costs time, but never
+loses a common one. In a very large corpus most cells are full, and whole edges are counted.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +29,13 @@ from streamtally.llm.storage import keep
 from streamtally.llm.words import let
 
 MAX_WORDS = 4
-#: Cells of the table of steps, as a power of two. Its bits take 4 MB wherever they are sent.
-CELL_BITS = 25
+#: Cells of the table of common phrases, as a power of two. Its bits take 8 MB wherever they are sent.
+CELL_BITS = 26
 SLICE_BITS = 18
 #: A cell counts no further than this.
 FULL = 255
 #: A task hands on its paths once it holds so many.
-HELD_PATHS = 300_000
+HELD_PATHS = 1_000_000
 #: Texts are worked on in groups of about so many characters.
 GROUP_CHARS = 1 << 20
 #: A full stop stands for every end of a piece, a space for every gap between words.
@@ -42,13 +43,18 @@ _PIECES = bytes.maketrans(b",;:!?\n\v\f\r\t", b"." * 9 + b" ")
 _FACTOR = 0x100000001B3
 
 
+def _later(values: np.ndarray, places: int) -> np.ndarray:
+    """``values`` moved forward, so that each place has what comes ``places`` after it; zero at the end."""
+    return np.concatenate((values[places:], np.zeros(min(places, len(values)), values.dtype)))
+
+
 class _Texts:
     """The words of some texts of a language: where each begins and ends in ``joined``, which
-    are followed by another word of their piece, and the cells of words and steps."""
+    are followed by another word of their piece, and their hashes."""
 
     powers = backward = np.ones(1, np.uint64)
 
-    def __init__(self, lang: str, texts: list[str | None], cell_bits: int):
+    def __init__(self, lang: str, texts: list[str]):
         joined = b".".join(t.encode() for t in texts if t).lower().translate(_PIECES)
         while b"  " in joined:
             joined = joined.replace(b"  ", b" ")
@@ -59,10 +65,15 @@ class _Texts:
         self.starts, self.ends = edges[::2], edges[1::2]
         pieces = np.cumsum(chars == ord("."))[self.starts]
         self.followed = np.concatenate((pieces[1:] == pieces[:-1], [False]))[: len(pieces)]
-        one = self._hashes(chars) + np.uint64(xxhash.xxh64_intdigest(lang))
-        two = self._mixed(one) + np.concatenate((one[1:], [np.uint64(0)]))[: len(one)] * np.uint64(_FACTOR)
-        shift = np.uint64(64 - cell_bits)
-        self.words, self.steps = self._mixed(one) >> shift, self._mixed(two) >> shift
+        self.hashes = self._hashes(chars) + np.uint64(xxhash.xxh64_intdigest(lang))
+
+    def cells(self, cell_bits: int, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1, 2, ... words from each word on: their cells, and whether the piece has them."""
+        shift, here, phrase = np.uint64(64 - cell_bits), np.ones(len(self.hashes), bool), self.hashes
+        for more in range(1, max_words + 1):
+            yield (self._mixed(phrase) >> shift).astype(np.uint32), here
+            here = here & _later(self.followed, more - 1)
+            phrase = self._mixed(phrase) + _later(self.hashes, more) * np.uint64(_FACTOR)
 
     def _hashes(self, chars: np.ndarray) -> np.ndarray:
         """A number for each word: its bytes as digits to an odd base, modulo 2**64. Sums of
@@ -80,7 +91,7 @@ class _Texts:
         return (x ^ x >> np.uint64(29)) * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _by_lang(batches: Iterator[pa.RecordBatch], cell_bits: int) -> Iterator[tuple[str, _Texts]]:
+def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Texts]]:
     """The texts of a task in small groups of one language; a very long text is a group of its own."""
     held: dict[str, list[str]] = {}
     sizes: Counter[str] = Counter()
@@ -90,31 +101,31 @@ def _by_lang(batches: Iterator[pa.RecordBatch], cell_bits: int) -> Iterator[tupl
             held.setdefault(lang, []).append(text)
             sizes[lang] += len(text)
             if sizes[lang] > GROUP_CHARS:
-                yield lang, _Texts(lang, held.pop(lang), cell_bits)
+                yield lang, _Texts(lang, held.pop(lang))
                 del sizes[lang]
     for lang, texts in held.items():
-        yield lang, _Texts(lang, texts, cell_bits)
+        yield lang, _Texts(lang, texts)
 
 
-def _common_cells(docs: DataFrame, min_count: int, cell_bits: int) -> np.ndarray:
-    """A bit for every cell: whether its words and steps occur ``min_count`` times in all."""
+def _common_cells(docs: DataFrame, min_count: int, max_words: int, cell_bits: int) -> np.ndarray:
+    """A bit for every cell: whether its phrases occur ``min_count`` times in all."""
     slice_bits = min(SLICE_BITS, cell_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << cell_bits, np.uint8)
-        for _, texts in _by_lang(batches, cell_bits):
-            found, times = np.unique(np.concatenate((texts.words, texts.steps[texts.followed])), return_counts=True)
+        for _, texts in _by_lang(batches):
+            found, times = np.unique(np.concatenate([c[here] for c, here in texts.cells(cell_bits, max_words)]), return_counts=True)
             cells[found] = np.minimum(cells[found] + times, FULL)
         for i, part in enumerate(cells.reshape(-1, 1 << slice_bits)):
             if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "cells": [part.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "cells": [zstandard.compress(part.tobytes(), 1)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, part in zip(*(c.to_pylist() for c in batch.columns)):
                 total = sums.setdefault(i, np.zeros(1 << slice_bits, np.uint16))
-                np.minimum(total + np.frombuffer(part, np.uint8), FULL, out=total)
+                np.minimum(total + np.frombuffer(zstandard.decompress(part), np.uint8), FULL, out=total)
         for i, total in sums.items():
             bits = np.packbits(total >= min(min_count, FULL)).tobytes()
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "cells": [bits]})
@@ -127,13 +138,13 @@ def _common_cells(docs: DataFrame, min_count: int, cell_bits: int) -> np.ndarray
     return common.reshape(-1)
 
 
-def _paths(docs: DataFrame, common: np.ndarray, cell_bits: int) -> DataFrame:
-    """``(lang, path, n)``: distinct stretches without a rare word or step, and how often each
-    occurs. The path '' has the number of all words."""
+def _paths(docs: DataFrame, common: np.ndarray, max_words: int, cell_bits: int) -> DataFrame:
+    """``(lang, path, n)``: distinct paths and how often each occurs. A path is made of whole edges,
+    each a word further on, or of one that stops early. The path '' has the number of all words."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held = np.unpackbits(shared.value).astype(bool), {}
+        bits, held = shared.value, {}
 
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, paths in held.items():
@@ -141,19 +152,24 @@ def _paths(docs: DataFrame, common: np.ndarray, cell_bits: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(texts)), texts, pa.array(paths.values(), pa.int64())], ["lang", "path", "n"])
             held.clear()
 
-        for lang, texts in _by_lang(batches, cell_bits):
-            alive = bits[texts.words]
-            linked = texts.followed & alive & np.concatenate((alive[1:], [False]))[: len(alive)] & bits[texts.steps]
-            reached = np.concatenate(([False], linked))[: len(linked)]
-            starts, ends = texts.starts[alive & ~reached].tolist(), texts.ends[alive & ~linked].tolist()
+        for lang, texts in _by_lang(batches):
+            size = np.zeros(len(texts.starts), np.int64)  # words of the edge from each word on
+            for before, (cells, here) in enumerate(texts.cells(cell_bits, max_words)):
+                size += (size == before) & here & (bits[cells >> 3] >> (7 - (cells & 7)) & 1).astype(bool)
+            whole = size == max_words
+            on = whole & _later(whole, 1)  # the next edge is on the same path
+            first = np.flatnonzero((size > 0) & ~np.concatenate(([False], on))[: len(on)])
+            last = np.flatnonzero((size > 0) & ~on)
             paths = held.setdefault(lang, Counter())
-            paths.update([texts.joined[a:b] for a, b in zip(starts, ends)])
-            paths[b""] += len(alive)
+            bounds = zip(texts.starts[first].tolist(), texts.ends[last + size[last] - 1].tolist())
+            paths.update([texts.joined[a:b] for a, b in bounds])
+            paths[b""] += len(size)
             if sum(map(len, held.values())) > HELD_PATHS:
                 yield from rows()
         yield from rows()
 
-    return docs.mapInArrow(run, "lang string, path string, n bigint").groupBy("lang", "path").agg(F.sum("n").alias("n"))
+    found = docs.mapInArrow(run, "lang string, path string, n bigint")
+    return found.groupBy("lang", "path").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = MAX_WORDS, cell_bits: int = CELL_BITS) -> DataFrame:
@@ -165,9 +181,10 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = MAX_WOR
     documents without a language belong to ``und``; an empty table gives an empty one.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    paths = keep(_paths(docs, _common_cells(docs, min_count, cell_bits), cell_bits), "phrase-paths")
+    common = _common_cells(docs, min_count, max_words, cell_bits)
+    paths = keep(_paths(docs, common, max_words, cell_bits), "phrase-paths")
     runs = let(F.split("path", " "), lambda words: F.transform(
-        F.sequence(F.lit(1), F.size(words)), lambda i: F.slice(words, i, F.lit(max_words))))
+        F.sequence(F.lit(1), F.greatest(F.size(words) - max_words + 1, F.lit(1))), lambda i: F.slice(words, i, F.lit(max_words))))
     edges = paths.select("lang", F.explode(runs).alias("edge"), "n")
     edges = edges.groupBy("lang", "edge").agg(F.sum("n").alias("n"))
     # An edge flows through each node that it starts with; one cut short by the end of its piece counts like any other.

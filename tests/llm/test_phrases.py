@@ -49,7 +49,7 @@ def plain(rows: list[tuple], least: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("cell_bits", [4, 12, 25])
+@pytest.mark.parametrize("cell_bits", [4, 12, 26])
 def test_phrases(spark, cell_bits):
     """However many steps share a cell, the counts are the same."""
     rows = texts()
