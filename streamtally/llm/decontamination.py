@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.payloads import with_columns_once
 from streamtally.llm.storage import keep, row_key, without
 from streamtally.llm.words import let, word_hashes
 
@@ -56,10 +57,12 @@ def _with_seeds(texts: DataFrame, *columns: Column | str) -> DataFrame:
     return each.withColumn("at", F.col("n") % F.col("per_mask")).drop("n", "per_mask")
 
 
-def _near(words: Column | str, at: Column | str) -> Column:
-    """The words of the window at ``at`` and ``REACH`` more on either side, and where they begin."""
-    first = F.greatest(F.col(at) - REACH, F.lit(0))
-    return F.struct(F.slice(words, first + 1, F.col(at) - first + SPAN + REACH).alias("words"), first.alias("at"))
+def _near(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """``rows`` with the words of the window at ``at`` and ``REACH`` more on either side instead of
+    all ``words``, and where they begin. They are cut out once, not again for each comparison."""
+    first = F.greatest(F.col("at") - REACH, F.lit(0))
+    cut = {f"{prefix}near": F.slice("words", first + 1, SPAN + 2 * REACH), f"{prefix}near_at": first}
+    return with_columns_once(rows, cut).drop("words")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -72,25 +75,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages of under 8 words hold no evidence. Repeated rows of ``docs`` give one
     row. A benchmark too large to broadcast is joined by a shuffle.
     """
-    lookup = keep(
-        _with_seeds(benchmark, F.col("item_id")).where("seed is not null").select(
-            "item_id", F.col("seed").alias("item_seed"), F.col("at").alias("item_at"), F.size("words").alias("item_size"),
-            _near("words", "at").alias("item_near")).distinct(),
-        "benchmark-seeds",
-    )
-    seeds, near = _with_seeds(docs, F.col("doc_id"), *row_key()), _near("words", "at")
+    items = _with_seeds(benchmark, F.col("item_id")).where("seed is not null").withColumn("item_size", F.size("words"))
+    lookup = _near(items, "item_").withColumnsRenamed({"seed": "item_seed", "at": "item_at"}).distinct()
+    lookup = keep(lookup, "benchmark-seeds")
+    seeds, same = _with_seeds(docs, F.col("doc_id"), *row_key()), F.col("seed") == F.col("item_seed")
     if lookup.count() <= BROADCAST_SEEDS:
-        lookup = F.broadcast(lookup)  # and the words near a seed are cut out for hits only
+        hits = _near(seeds.join(F.broadcast(lookup), same))
     else:
-        seeds, near = seeds.select("doc_id", "key_id", "key_hash", "seed", "at", near.alias("near")), F.col("near")
-    hits = seeds.join(lookup, F.col("seed") == F.col("item_seed")).select(
-        "doc_id", "key_id", "key_hash", "item_id", "item_at", "item_size", "item_near",
-        (F.col("at") - F.col("item_at")).alias("shift"), near.alias("near"))
+        hits = _near(seeds).join(lookup, same)  # whole documents would be shuffled with each seed
+    hits = hits.withColumn("shift", F.col("at") - F.col("item_at"))
     length = F.least(F.lit(STRETCH), F.col("item_size"))
 
     def equal(j: Column) -> Column:
-        word = F.get("item_near.words", j - F.col("item_near.at"))
-        return word == F.get("near.words", j + F.col("shift") - F.col("near.at"))
+        return F.get("item_near", j - F.col("item_near_at")) == F.get("near", j + F.col("shift") - F.col("near_at"))
 
     def agreement(start: Column) -> Column:
         return F.struct(F.size(F.filter(F.sequence(start, start + length - 1), equal)).alias("equal"), start.alias("start"))
