@@ -335,23 +335,32 @@ def ad_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_user_sessions(spark: SparkSession, folder: str, idle_ms: int = 600_000) -> DataFrame:
     """Each user's events in sessions; a pause of ``idle_ms`` or more starts a new one.
-    Events that were sent again count once."""
+    Events that were sent again count once.
+
+    Events of a user within the same ``idle_ms`` are always of one session. They are aggregated
+    first, so a very busy user is one row for each such span, not a task full of events.
+    """
     events = valid_events(_load(spark, folder)[0]).select(*AD_FIELDS).distinct()
-    by_time = Window.partitionBy("user_id").orderBy("event_time")
-    starts = F.coalesce(F.col("event_time") - F.lag("event_time").over(by_time) >= idle_ms, F.lit(True))
-    numbered = events.withColumn("starts", starts.cast("int")).withColumn(
-        "session", F.sum("starts").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+    span = F.floor(F.col("event_time") / idle_ms).alias("span")
+    per_ad = events.groupBy("user_id", span, "ad_id").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("events"),
+        F.count_if(F.col("event_type") == VIEW).alias("views"), F.count_if(F.col("event_type") == "click").alias("clicks"),
+    )
+    spans = per_ad.groupBy("user_id", "span").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
+        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"), F.collect_list("ad_id").alias("ads"),
     )
+    by_time = Window.partitionBy("user_id").orderBy("span")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(by_time) >= idle_ms, F.lit(True)).cast("int")
+    numbered = spans.withColumn("starts", starts).withColumn("session", F.sum("starts").over(by_time))
+    # Counts go with one of the span's ads, so that each is summed once while ads are made distinct.
+    counted = [F.when(F.col("at") == 0, F.col(c)).otherwise(0).alias(c) for c in ("events", "views", "clicks")]
+    each = numbered.select("*", F.posexplode("ads").alias("at", "ad_id")).select("user_id", "session", "ad_id", "first", "last", *counted)
+    sums = [F.sum(c).alias(c) for c in ("events", "views", "clicks")]
+    per_session_ad = each.groupBy("user_id", "session", "ad_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), *sums)
     return (
-        numbered.groupBy("user_id", "session")
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("events"),
-            F.count_if(F.col("event_type") == VIEW).alias("views"),
-            F.count_if(F.col("event_type") == "click").alias("clicks"),
-            F.count_distinct("ad_id").alias("ads"),
-        )
+        per_session_ad.groupBy("user_id", "session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), *sums, F.count("*").alias("ads"))
         .drop("session")
     )
 
