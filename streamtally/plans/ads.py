@@ -25,6 +25,7 @@ from streamtally.operators.sketches import merged_estimate, sketch_per_group
 from streamtally.operators.ticks import tick_range
 from streamtally.operators.watermark import watermark_per_tick
 from streamtally.session import use_utc
+from streamtally.sources.kept import keep
 from streamtally.sources.tables import read_table
 
 # Ad windows are 10 seconds of event time; only this exact event type is a view.
@@ -377,3 +378,41 @@ def ad_click_attribution(spark: SparkSession, folder: str, within_ms: int = 1_80
     return campaign_of(clicks, campaigns).select(
         "user_id", "ad_id", F.col("event_time").alias("click_time"), "view_time", "campaign_id"
     )
+
+
+def ad_campaign_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, clicks, purchases and viewers of every ad, of every campaign (``ad_id`` null) and of
+    all together (both null). Events that were sent again count once.
+
+    Events are counted per ad and user first. The three levels are then rows of one aggregation,
+    in which each user counts once at each level.
+    """
+    messages, campaigns = _load(spark, folder)
+    kinds = {"views": VIEW, "clicks": "click", "purchases": "purchase"}
+    events = valid_events(messages).where(F.col("event_type").isin(*kinds.values())).select(*AD_FIELDS).distinct()
+    per_user = events.groupBy("ad_id", "user_id").agg(*(F.count_if(F.col("event_type") == k).alias(n) for n, k in kinds.items()))
+    none = F.lit(None).cast("string")
+    levels = F.array(*(F.struct(c.alias("campaign"), a.alias("ad")) for c, a in (
+        (F.col("campaign_id"), F.col("ad_id")), (F.col("campaign_id"), none), (none, none))))
+    rows = campaign_of(per_user, campaigns).select("user_id", *kinds, F.inline(levels))
+    users = rows.groupBy("campaign", "ad", "user_id").agg(*(F.sum(n).alias(n) for n in kinds))
+    return users.groupBy(F.col("campaign").alias("campaign_id"), F.col("ad").alias("ad_id")).agg(
+        *(F.sum(n).alias(n) for n in kinds), F.count_if(F.col("views") > 0).alias("users")
+    )
+
+
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two campaigns, how many users viewed ads of both, beside their own audiences.
+
+    A user is one row per campaign before users are paired with themselves, so the number of pairs
+    depends on the campaigns that users saw, not on their views.
+    """
+    messages, campaigns = _load(spark, folder)
+    seen = view_events(messages).select("ad_id", "user_id").distinct()
+    audience = keep(seen.join(campaigns, "ad_id").select("campaign_id", "user_id").distinct(), "campaign-audiences")
+    sizes = audience.groupBy("campaign_id").agg(F.count("*").alias("users"))
+    a, b = (audience.select("user_id", F.col("campaign_id").alias(f"campaign_{x}")) for x in "ab")
+    shared = a.join(b, "user_id").where("campaign_a < campaign_b").groupBy("campaign_a", "campaign_b").agg(F.count("*").alias("shared_users"))
+    for x in "ab":
+        shared = shared.join(sizes.select(F.col("campaign_id").alias(f"campaign_{x}"), F.col("users").alias(f"users_{x}")), f"campaign_{x}")
+    return shared.select("campaign_a", "campaign_b", "users_a", "users_b", "shared_users")

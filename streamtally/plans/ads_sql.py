@@ -141,3 +141,23 @@ REJECT_SUMMARY_SQL = AD_EVENTS_CTE + """
 SELECT topic, reason, count(*) AS messages, min(broker_ts) AS first_arrival, max(broker_ts) AS last_arrival
 FROM parsed WHERE reason IS NOT NULL GROUP BY topic, reason
 """
+
+CAMPAIGN_REPORT_SQL = AD_EVENTS_CTE + """
+, once AS (
+    SELECT DISTINCT user_id, page_id, ad_id, ad_type, event_type, event_time, ip_address FROM parsed
+    WHERE reason IS NULL AND event_type IN ('view', 'click', 'purchase')
+), named AS (SELECT o.*, coalesce(c.campaign_id, 'UNKNOWN') AS campaign_id FROM once o LEFT JOIN ad_campaigns c USING (ad_id))
+SELECT campaign_id, ad_id, count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'click') AS clicks,
+       count(*) FILTER (event_type = 'purchase') AS purchases, count(DISTINCT user_id) FILTER (event_type = 'view') AS users
+FROM named GROUP BY GROUPING SETS ((campaign_id, ad_id), (campaign_id), ()) HAVING count(*) > 0
+"""
+
+AUDIENCE_OVERLAP_SQL = AD_EVENTS_CTE + """
+, audience AS (SELECT DISTINCT c.campaign_id, v.user_id FROM views v JOIN ad_campaigns c USING (ad_id))
+, sizes AS (SELECT campaign_id, count(*) AS users FROM audience GROUP BY campaign_id)
+SELECT a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, any_value(x.users) AS users_a, any_value(y.users) AS users_b,
+       count(*) AS shared_users
+FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.campaign_id < b.campaign_id
+JOIN sizes x ON x.campaign_id = a.campaign_id JOIN sizes y ON y.campaign_id = b.campaign_id
+GROUP BY ALL
+"""

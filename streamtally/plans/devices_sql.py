@@ -78,3 +78,9 @@ FROM ticked JOIN marks USING (tick)
 WHERE m IS NULL OR start_ms + 20000 > epoch_ms(m) - 600000
 GROUP BY start_ms, deviceId
 """
+
+DEVICE_CURRENT_STATE_SQL = DEVICE_READINGS_CTE + """
+SELECT deviceId, eventTime, signal, landed_at FROM readings WHERE deviceId IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY deviceId ORDER BY eventTime DESC, landed_at DESC, file_name DESC, line_no DESC, signal DESC NULLS LAST) = 1
+"""

@@ -12,7 +12,7 @@ each per-tick count is spread over the 30 reports it belongs to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import hashtag_filter, tokens, utf8_text
@@ -197,3 +197,39 @@ def hashtag_occurrences(spark: SparkSession, folder: str) -> DataFrame:
         F.posexplode(tokens(utf8_text("value"))).alias("pos", "tag"),
     )
     return rows.where(F.col("tag").startswith("#")).select(*KEY, "pos", "tick", "tag")
+
+
+def hashtag_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hashtag, the period in which it was used most above its usual share.
+
+    A period runs from one minute with the hashtag to another. Its ``excess`` is the number of uses
+    beyond the hashtag's share of all hashtags in these minutes. With running totals of both, that
+    is a difference between the period's end and its start, so the best start for each end is a
+    running minimum. A hashtag is one row per minute, however often it is used. Sums are exact.
+    """
+    statuses = _statuses(spark, folder).select("status_id", "created_at", "text").distinct()
+    minute = F.date_trunc("minute", "created_at").alias("minute")
+    used = keep(statuses.select(minute, F.explode(hashtag_filter(tokens("text"))).alias("tag")).groupBy("tag", "minute").agg(F.count("*").alias("c")), "hashtag-minutes")
+    by_minute = Window.orderBy("minute")  # a row per minute of the feed
+    minutes = used.groupBy("minute").agg(F.sum("c").alias("all_c")).withColumn("all_until", F.sum("all_c").over(by_minute))
+    tag = Window.partitionBy("tag")
+    so_far = tag.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    rows = used.join(minutes, "minute").withColumns(
+        {"until": F.sum("c").over(so_far), "n": F.sum("c").over(tag), "everything": used.agg(F.sum("c")).scalar()}
+    )
+
+    def level(uses: Column, everyone: Column) -> Column:
+        """Uses above the usual share up to a moment, times all uses, which keeps it whole."""
+        return uses * F.col("everything").cast("decimal(19,0)") - F.col("n") * everyone.cast("decimal(19,0)")
+
+    start = F.struct(level(F.col("until") - F.col("c"), F.col("all_until") - F.col("all_c")).alias("level"),
+                     (-F.unix_seconds("minute")).alias("late"), (F.col("until") - F.col("c")).alias("before"))
+    ends = rows.withColumn("start", F.min(start).over(so_far))
+    excess = level(F.col("until"), F.col("all_until")) - F.col("start.level")
+    best = ends.groupBy("tag").agg(F.min(F.struct(
+        (-excess).alias("missing"), (F.unix_seconds("minute") + F.col("start.late")).alias("length"), "minute",
+        (F.col("until") - F.col("start.before")).alias("n_surge"), (-F.col("start.late")).alias("first"), "n", "everything")).alias("b"))
+    return best.select(
+        "tag", F.timestamp_seconds("b.first").alias("surge_start"), (F.col("b.minute") + F.expr("INTERVAL 1 MINUTE")).alias("surge_end"),
+        "b.n_surge", "b.n", (-F.col("b.missing").cast("double") / F.col("b.everything")).alias("excess"),
+    )

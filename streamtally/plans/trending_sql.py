@@ -95,3 +95,24 @@ SELECT tick, CAST(position AS INTEGER) AS position, tag, n FROM (
     SELECT *, row_number() OVER (PARTITION BY tick ORDER BY n DESC, tag ASC) AS position FROM win
 ) WHERE position <= 10
 """
+
+HASHTAG_SURGES_SQL = """
+WITH st AS (
+    SELECT DISTINCT status_id, date_trunc('minute', created_at) AS minute,
+           CASE WHEN text = '' THEN [''] WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(text, ' '), ' ') END AS toks
+    FROM status_feed WHERE text IS NOT NULL
+), used AS (
+    SELECT tag, minute, count(*) AS c FROM (SELECT minute, unnest(toks) AS tag FROM st) WHERE starts_with(tag, '#') GROUP BY ALL
+), everyone AS (SELECT minute, sum(c) AS c FROM used GROUP BY minute)
+, total AS (SELECT sum(c) AS total FROM used)
+, uses AS (SELECT tag, sum(c) AS n FROM used GROUP BY tag)
+, periods AS (
+    SELECT a.tag, a.minute AS first, b.minute AS last, n, total,
+           (SELECT sum(c) FROM used u WHERE u.tag = a.tag AND u.minute BETWEEN a.minute AND b.minute) AS n_surge,
+           (SELECT sum(c) FROM everyone e WHERE e.minute BETWEEN a.minute AND b.minute) AS n_all
+    FROM used a JOIN used b ON a.tag = b.tag AND a.minute <= b.minute JOIN uses ON uses.tag = a.tag, total
+)
+SELECT tag, first AS surge_start, last + INTERVAL 1 MINUTE AS surge_end, CAST(n_surge AS BIGINT) AS n_surge, CAST(n AS BIGINT) AS n,
+       (n_surge * total - n * n_all) / CAST(total AS DOUBLE) AS excess
+FROM periods QUALIFY row_number() OVER (PARTITION BY tag ORDER BY n_surge * total - n * n_all DESC, last - first, first) = 1
+"""

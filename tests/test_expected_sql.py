@@ -7,9 +7,14 @@ import pytest
 from streamtally.plans import ads, ads_sql, devices, devices_sql, feeds, feeds_sql
 from streamtally.plans import trending, trending_sql, words, words_sql
 from streamtally.sources import lookup
+from streamtally.streaming import device_state
 from tests.compare import assert_same
 
 CASES = {
+    "ad_campaign_report": (ads.ad_campaign_report, ads_sql.CAMPAIGN_REPORT_SQL, None),
+    "campaign_audience_overlap": (ads.campaign_audience_overlap, ads_sql.AUDIENCE_OVERLAP_SQL, None),
+    "device_current_state": (device_state.device_current_state, devices_sql.DEVICE_CURRENT_STATE_SQL, None),
+    "hashtag_surges": (trending.hashtag_surges, trending_sql.HASHTAG_SURGES_SQL, None),
     "ad_events_parsed": (ads.ad_events_parsed, ads_sql.AD_EVENTS_PARSED_SQL, None),
     "ad_rejects": (ads.ad_rejects, ads_sql.AD_REJECTS_SQL, None),
     "ad_reject_summary": (ads.ad_reject_summary, ads_sql.REJECT_SUMMARY_SQL, None),
