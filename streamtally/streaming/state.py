@@ -14,31 +14,25 @@ it sums the state up to each chunk and numbers the occurrences within. Options:
 A replayed batch replaces what it wrote, so nothing counts twice. ``compact`` merges the
 state of many batches into one.
 
-``fold_stream`` keeps a user-chosen state per word with ``applyInPandasWithState``:
-each micro-batch's counts of a word are folded into it tick by tick with a
-user-supplied function.
+``FoldSink`` keeps a user-chosen state per word: each micro-batch's counts of a word, added up
+per tick before they meet, are folded into it with a user-supplied function.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamtally.functions.time import tick_of
-from streamtally.operators.fold import running_sum
+from streamtally.operators.fold import fold_per_key, running_sum
 from streamtally.operators.running import chunk_counts, running_totals
 from streamtally.plans.words import IDLE_TICKS, occurrences, text_lines
 from streamtally.session import new_run_folder, use_utc
 from streamtally.sources.tables import read_table, read_table_stream, read_written
 from streamtally.streaming.runner import run_available_now
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ORDER = ["broker_ts", "partition", "offset", "pos"]
 OCCURRENCES = "topic string, partition int, offset bigint, broker_ts timestamp, tick bigint, pos int, word string, batch_id bigint"
 COUNTS = "word string, tick bigint, _chunk bigint, _c bigint, batch_id bigint"
@@ -150,40 +144,42 @@ def word_state_seeded(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- user folds
 
 
-def fold_stream(
-    spark: SparkSession,
-    folder: str,
-    fold=None,
-    state_type: str = "bigint",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Fold each word's per-tick counts of every micro-batch into its state with
-    ``fold(state, value)`` and emit ``(tick, word, state)`` for every tick that
-    gave the word new values. The default fold is a running sum.
+class FoldSink:
+    """``foreachBatch`` sink folding each word's counts into its state, tick by tick, under ``root``.
 
-    Within a batch a word's values are first combined per tick, so the fold is
-    called once per (word, tick), however many occurrences the tick holds.
+    A batch goes on from the states that earlier batches left, so a replay gives the same rows.
+    A very common word reaches its fold as one number per tick.
     """
-    fold = fold or running_sum
+
+    def __init__(self, root: str, fold: Callable[[object, object], object] = running_sum, state_type: str = "bigint"):
+        self.root, self.fold, self.state_type = root.rstrip("/"), fold, state_type
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_written(spark, f"{self.root}/{name}", f"tick bigint, word string, state {self.state_type}, batch_id bigint")
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        rows = df.select("tick", "word", "state", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.root}/{name}")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = self._read(spark, "states").where(F.col("batch_id") < batch_id)
+        before = earlier.where(F.col("batch_id") == earlier.agg(F.max("batch_id")).scalar()).drop("batch_id")
+        words = occurrences(text_lines(batch)).select("word", "tick")
+        self._write(fold_per_key(words, "word", fold=self.fold, state_type=self.state_type, before=before), "folded", batch_id)
+        new = self._read(spark, "folded").where(F.col("batch_id") == batch_id).groupBy("word").agg(F.max_by("state", "tick").alias("state"), F.max("tick").alias("tick"))
+        unchanged = before.join(new, "word", "left_anti")
+        self._write(new.unionByName(unchanged), "states", batch_id)
+
+
+def run_fold(
+    spark: SparkSession, folder: str, root: str, fold: Callable[[object, object], object] = running_sum, state_type: str = "bigint",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Fold the landed text topic into ``root`` and return ``(tick, word, state)`` for every tick that gave
+    a word new values. The default fold is a running sum. Run it again with the same ``root`` to resume."""
     use_utc(spark)
-    messages = read_table_stream(spark, folder, "text_messages", max_files_per_trigger)
-    occ = occurrences(text_lines(messages)).select("word", "tick")
-
-    def fold_word(key, batches, group_state):
-        ticks = pd.concat(list(batches), ignore_index=True).groupby("tick").size().sort_index()
-        state = group_state.get[0] if group_state.exists else None
-        out_ticks, out_states = [], []
-        for tick, value in ticks.items():
-            state = fold(state, int(value))
-            out_ticks.append(int(tick))
-            out_states.append(state)
-        group_state.update((state,))
-        yield pd.DataFrame({"tick": out_ticks, "word": key[0], "state": out_states})
-
-    return occ.groupBy("word").applyInPandasWithState(
-        fold_word,
-        outputStructType=f"tick bigint, word string, state {state_type}",
-        stateStructType=f"state {state_type}",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    sink = FoldSink(root, fold, state_type)
+    stream = read_table_stream(spark, folder, "text_messages", max_files_per_trigger)
+    run_available_now(stream.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return sink._read(spark, "folded").drop("batch_id")

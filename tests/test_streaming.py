@@ -161,11 +161,10 @@ def test_fold_stream_matches_table_over_several_batches(spark, sf001, tmp_path,
     landed = str(tmp_path)
     for i, piece in enumerate(cut_table(sf001, "text_messages", "broker_ts", 3)):
         land(landed, "text_messages", piece, i)
-    stream = state.fold_stream(spark, landed, max_files_per_trigger=1)
-    from streamtally.streaming.landed import run_to_table
-
-    got = run_to_table(stream, root)
+    got = state.run_fold(spark, landed, root, max_files_per_trigger=1)
     same_rows(got, words.word_count_custom_fold(spark, sf001))
+    state.FoldSink(root)(spark.read.parquet(f"{landed}/text_messages-001.parquet"), 1)  # a batch written again
+    same_rows(state.run_fold(spark, landed, root), words.word_count_custom_fold(spark, sf001))
 
 
 def test_compaction_keeps_counts_and_can_be_rerun(spark, sf001, tmp_path, root):
