@@ -368,13 +368,24 @@ def ad_user_sessions(spark: SparkSession, folder: str, idle_ms: int = 600_000) -
 
 def ad_click_attribution(spark: SparkSession, folder: str, within_ms: int = 1_800_000) -> DataFrame:
     """Every click with the same user's latest view of the ad in the half hour before it.
-    Clicks that were sent again count once; a view may arrive after its click."""
+    Clicks that were sent again count once; a view may arrive after its click.
+
+    Views are looked up within the click's minute first, then among the last views of earlier
+    minutes, so the events of a very busy user and ad are sorted minute by minute.
+    """
     messages, campaigns = _load(spark, folder)
     events = valid_events(messages).where(F.col("event_type").isin(VIEW, "click"))
-    events = events.select("user_id", "ad_id", "event_type", "event_time").distinct()
-    before = Window.partitionBy("user_id", "ad_id").orderBy("event_time").rangeBetween(-within_ms, 0)
-    view_time = F.max(F.when(F.col("event_type") == VIEW, F.col("event_time"))).over(before)
-    clicks = events.withColumn("view_time", view_time).where(F.col("event_type") == "click")
+    minute = F.floor(F.col("event_time") / 60_000).alias("minute")
+    events = keep(events.select("user_id", "ad_id", minute, "event_type", "event_time").distinct(), "views-and-clicks")
+    viewed = F.max(F.when(F.col("event_type") == VIEW, F.col("event_time")))
+    pair = ["user_id", "ad_id"]
+    earlier = Window.partitionBy(*pair).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)  # a row per minute
+    minutes = events.groupBy(*pair, "minute").agg(viewed.alias("last")).withColumn("before", F.max("last").over(earlier))
+    so_far = Window.partitionBy(*pair, "minute").orderBy("event_time").rangeBetween(Window.unboundedPreceding, 0)
+    clicks = events.withColumn("same_minute", viewed.over(so_far)).where(F.col("event_type") == "click")
+    clicks = clicks.join(minutes.select(*pair, "minute", "before"), [*pair, "minute"])
+    latest = F.coalesce("same_minute", "before")
+    clicks = clicks.withColumn("view_time", F.when(latest >= F.col("event_time") - within_ms, latest))
     return campaign_of(clicks, campaigns).select(
         "user_id", "ad_id", F.col("event_time").alias("click_time"), "view_time", "campaign_id"
     )
