@@ -37,7 +37,10 @@ def influence(accounts: DataFrame, pointing: DataFrame) -> DataFrame:
     """``(user_handle, pointed_by, influence)`` for every row of ``accounts`` (``user_handle``, unique),
     given the links between them. Influence adds up to 1."""
     pointing = keep(pointing, "account-links")
-    sizes = {"out": pointing.groupBy("source").agg(F.count("*").alias("out")), "pointed_by": pointing.groupBy("target").agg(F.count("*").alias("pointed_by"))}
+    sizes = {
+        "out": pointing.groupBy("source").agg(F.count("*").alias("out")),
+        "pointed_by": pointing.groupBy("target").agg(F.count("*").alias("pointed_by")),
+    }
     every = accounts.select("user_handle")
     for name, ends in sizes.items():
         end = ends.columns[0]
@@ -46,7 +49,8 @@ def influence(accounts: DataFrame, pointing: DataFrame) -> DataFrame:
     n = every.count()
     scores = every.withColumn("influence", F.lit(1.0 / max(n, 1)))
     for _ in range(MAX_ROUNDS):
-        shares = pointing.join(scores.select(F.col("user_handle").alias("source"), (F.col("influence") / F.greatest("out", F.lit(1))).alias("share")), "source")
+        share = (F.col("influence") / F.greatest("out", F.lit(1))).alias("share")
+        shares = pointing.join(scores.select(F.col("user_handle").alias("source"), share), "source")
         passed = shares.groupBy("target").agg(F.sum("share").alias("passed"))
         idle = scores.where("out = 0").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).scalar()
         new = (1 - PASSED_ON) / max(n, 1) + PASSED_ON * (F.coalesce("passed", F.lit(0.0)) + idle / max(n, 1))

@@ -209,7 +209,8 @@ def hashtag_surges(spark: SparkSession, folder: str) -> DataFrame:
     """
     statuses = _statuses(spark, folder).select("status_id", "created_at", "text").distinct()
     minute = F.date_trunc("minute", "created_at").alias("minute")
-    used = keep(statuses.select(minute, F.explode(hashtag_filter(tokens("text"))).alias("tag")).groupBy("tag", "minute").agg(F.count("*").alias("c")), "hashtag-minutes")
+    used = statuses.select(minute, F.explode(hashtag_filter(tokens("text"))).alias("tag"))
+    used = keep(used.groupBy("tag", "minute").agg(F.count("*").alias("c")), "hashtag-minutes")
     by_minute = Window.orderBy("minute")  # a row per minute of the feed
     minutes = used.groupBy("minute").agg(F.sum("c").alias("all_c")).withColumn("all_until", F.sum("all_c").over(by_minute))
     tag = Window.partitionBy("tag")

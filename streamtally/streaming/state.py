@@ -167,7 +167,8 @@ class FoldSink:
         before = earlier.where(F.col("batch_id") == earlier.agg(F.max("batch_id")).scalar()).drop("batch_id")
         words = occurrences(text_lines(batch)).select("word", "tick")
         self._write(fold_per_key(words, "word", fold=self.fold, state_type=self.state_type, before=before), "folded", batch_id)
-        new = self._read(spark, "folded").where(F.col("batch_id") == batch_id).groupBy("word").agg(F.max_by("state", "tick").alias("state"), F.max("tick").alias("tick"))
+        folded = self._read(spark, "folded").where(F.col("batch_id") == batch_id)
+        new = folded.groupBy("word").agg(F.max_by("state", "tick").alias("state"), F.max("tick").alias("tick"))
         unchanged = before.join(new, "word", "left_anti")
         self._write(new.unionByName(unchanged), "states", batch_id)
 
