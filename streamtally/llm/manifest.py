@@ -13,11 +13,12 @@ leaves of a far smaller tree, which is built in the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.storage import keep
 from streamtally.llm.words import let
+from streamtally.operators.ranking import rank_by_range
 
 #: Hex digits of a digest.
 WIDTH = 64
@@ -44,20 +45,8 @@ def path_digest(path: Column) -> Column:
 
 
 def _placed(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` with their ``place`` among those of their ``tree`` and the ``total`` of these.
-
-    Rows are sorted by range over all tasks. A place is the number of rows that earlier
-    tasks have of the tree plus those before it in its own task, so no tree is sorted in one task.
-    """
-    by = ["tree", *order]
-    ranged = rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("row", F.monotonically_increasing_id())
-    ranged = keep(ranged.withColumn("part", F.shiftright("row", 33)), "manifest-leaves")
-    parts = ranged.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count("*").alias("size"))
-    tree = Window.partitionBy("tree")  # a row per task that has rows of the tree
-    before = F.sum("size").over(tree.orderBy("part")) - F.col("size") - F.col("first")
-    parts = parts.select("tree", "part", before.alias("shift"), F.sum("size").over(tree).alias("total"))
-    placed = ranged.join(parts, ["tree", "part"]).withColumn("place", F.col("row") + F.col("shift"))
-    return placed.drop("part", "row", "shift")
+    """``rows`` with their ``place`` among those of their ``tree``, from 0, and the ``total`` of these."""
+    return rank_by_range(rows, ["tree"], [F.col(c) for c in order], "place", "total").withColumn("place", F.col("place") - 1)
 
 
 def _parents(level: Column, fanout: int) -> Column:
@@ -127,6 +116,9 @@ def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "lang", order:
     found, subroots = _grown(_placed(leaves, ["rank", "digest"]), fanout)
     groups = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("rank"), F.col("root").alias("digest"), F.col("tree").alias("item"))
     tops, roots = _grown(_placed(groups, ["rank"]), fanout)
-    tops = keep(tops.join(roots, "tree").select(F.col("item").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("path").alias("above")), "manifest-groups")
+    tops = tops.join(roots, "tree").select(
+        F.col("item").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("path").alias("above")
+    )
+    tops = keep(tops, "manifest-groups")
     joined = found.join(tops, "tree")
     return joined.select("item.*", "subroot", "root", F.concat("path", "above").alias("path"))

@@ -81,7 +81,9 @@ class _Texts:
         if len(_Texts.powers) <= len(chars):
             n = max(len(chars) + 1, 1 << 20)
             inverse = pow(_FACTOR, -1, 1 << 64)
-            _Texts.powers, _Texts.backward = (np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, f, np.uint64)))) for f in (_FACTOR, inverse))
+            _Texts.powers, _Texts.backward = (
+                np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, f, np.uint64)))) for f in (_FACTOR, inverse)
+            )
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * self.powers[: len(chars)], dtype=np.uint64)))
         return (sums[self.ends] - sums[self.starts]) * self.backward[self.starts]
 
@@ -188,7 +190,10 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = MAX_WOR
     edges = paths.select("lang", F.explode(runs).alias("edge"), "n")
     edges = edges.groupBy("lang", "edge").agg(F.sum("n").alias("n"))
     # An edge flows through each node that it starts with; one cut short by the end of its piece counts like any other.
-    parts = F.transform(F.sequence(F.lit(1), F.size("edge")), lambda k: F.struct(F.array_join(F.slice("edge", F.lit(1), k), " ").alias("phrase"), k.alias("words")))
+    parts = F.transform(
+        F.sequence(F.lit(1), F.size("edge")),
+        lambda k: F.struct(F.array_join(F.slice("edge", F.lit(1), k), " ").alias("phrase"), k.alias("words")),
+    )
     flows = edges.select("lang", F.inline(parts), "n").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
     return flows.where((F.col("f") >= min_count) | (F.col("phrase") == ""))
 
