@@ -51,8 +51,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being toxic, learned from the labels of two folds of three."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    examples = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    index = toxicity.learn_examples(examples.where(_fold(3) != 1))
+    index = toxicity.learn_examples(docs, labels.where(_fold(3) != 1))
     held_out = F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out")
     scores = toxicity.score_toxicity(docs, index, held_out)
     return scores.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
