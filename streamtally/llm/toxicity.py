@@ -62,11 +62,12 @@ class ExampleIndex:
     def __init__(self, ids: list[int], labels: list[int], weights: list[float], counts: list[tuple[np.ndarray, np.ndarray]]):
         """``weights`` are those of the examples' votes, ``counts`` their terms from ``term_counts``."""
         n, toxic = len(ids), np.array(labels, np.float64)
-        example = np.repeat(np.arange(n), [len(terms) for terms, _ in counts])
+        example = np.repeat(np.arange(n, dtype=np.int32), [len(terms) for terms, _ in counts])
         self.terms, number, uses = np.unique(np.concatenate([t for t, _ in counts]), return_inverse=True, return_counts=True)
+        number = number.astype(np.int32)
         self.rarity = _rarity(uses, np.bincount(number, toxic[example], len(uses)), n, toxic.sum())
-        weight = np.concatenate([times for _, times in counts]) * self.rarity[number]
-        weight /= np.sqrt(np.bincount(example, weight * weight, n))[example]
+        weight = np.concatenate([times for _, times in counts]).astype(np.float32) * self.rarity[number]
+        weight /= np.sqrt(np.bincount(example, weight * weight, n)).astype(np.float32)[example]
         self.column = np.full(len(uses), -1)
         common = np.argsort(-uses, kind="stable")[:COMMON_TERMS]
         self.column[common] = np.arange(len(common))
@@ -183,7 +184,7 @@ def _rarity(uses: np.ndarray, toxic_uses: np.ndarray, n: int, toxic: float) -> n
         for seen, likely in ((used, expected), (size - used, size - expected)):
             surprise += 2 * seen * np.log(np.maximum(seen, 1e-30) / np.maximum(likely, 1e-30))
     leaning = toxic_uses * (n - toxic) > (uses - toxic_uses) * toxic
-    return (1 + np.log(n / uses)) * np.sqrt(1 + np.maximum(surprise, 0) * leaning)
+    return ((1 + np.log(n / uses)) * np.sqrt(1 + np.maximum(surprise, 0) * leaning)).astype(np.float32)
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -220,7 +221,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
 
         return count
 
-    rows = map_texts(keep(_without_copies(examples), "toxicity-examples"), counter, "terms binary, times binary").collect()
+    chosen = keep(_without_copies(examples), "toxicity-examples")
+    rows = keep(map_texts(chosen, counter, "terms binary, times binary"), "toxicity-terms").toLocalIterator()  # part by part
     rows = sorted((r for r in rows if r.terms), key=lambda r: (r.doc_id, r.toxic))
     totals = Counter(r.toxic for r in rows)
     if len(totals) < 2:
