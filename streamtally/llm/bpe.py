@@ -151,7 +151,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
         import tiktoken
 
         tokenizer = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
-        blank = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=shared.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
         out = []
 
@@ -159,7 +158,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
             visible = word.rstrip(BLANKS)
             if len(word) - len(visible) <= LONG_BLANK:
                 return tokenizer.encode_ordinary(word)
-            return tokenizer.encode_ordinary(visible) + blank.encode_ordinary(word[len(visible) :])
+            blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=shared.value, special_tokens={})
+            return tokenizer.encode_ordinary(visible) + blanks.encode_ordinary(word[len(visible) :])
 
         for chunk, part, words in zip(*(table.column(c).to_pylist() for c in ("chunk", "part", "words"))):
             found = []
