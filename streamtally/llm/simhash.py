@@ -13,6 +13,10 @@ verified exactly: two fingerprints are at most two bits apart if and only if som
 third value is at most one bit away from both, so members of a cell are grouped
 by those values. At most 65 fingerprints can share one, however many near copies
 a text has, and each group is linked as a star.
+
+Both sides of every join grow with the corpus, and Spark's estimate of a table's
+size leaves out how many rows ``explode`` makes of one. Joins therefore ask for a
+sort-merge join, which gathers nothing in the driver.
 """
 
 from __future__ import annotations
@@ -105,7 +109,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         .select("cell")
     )
     near = (
-        members.join(shared, "cell")
+        members.join(shared.hint("merge"), "cell")
         .select("cell", "fingerprint", F.explode(_values_around("fingerprint")).alias("middle"))
         .where(_cell(F.col("middle")) == F.col("cell"))
         .groupBy("middle")
@@ -135,12 +139,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         "distinct-fingerprints",
     )
     roots = connected_components(fingerprint_links(prints, max_bits))
-    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
+    rooted = prints.join(roots.hint("merge"), prints.fingerprint == roots.node, "left").select(
         "fingerprint", "lead", F.coalesce("root", "fingerprint").alias("root")
     )
     leads = rooted.groupBy("root").agg(F.min("lead").alias("first"))
-    found = rooted.join(leads, "root").select("fingerprint", "first")
-    return rows.join(found, "fingerprint").select(
+    found = rooted.join(leads.hint("merge"), "root").select("fingerprint", "first")
+    return rows.join(found.hint("merge"), "fingerprint").select(
         "doc_id",
         "text_hash",
         "fingerprint",

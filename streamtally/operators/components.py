@@ -6,6 +6,8 @@ neighbours. Both keep the components and shorten the paths, until every node
 hangs directly below the smallest node of its component. A round needs a grouped
 minimum and a join on the node, so a node with very many neighbours is reduced
 map-side first and its rows can be split over tasks by the skew-join handling.
+The joins are sort-merge joins: edges grow with the data, so they must never be
+gathered in the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ MAX_ROUNDS = 60
 def _linked_to_least(pairs: DataFrame) -> DataFrame:
     """For ``(u, v)`` rows: the least of every ``u`` and its neighbours, beside each row."""
     least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return pairs.join(least, "u")
+    return pairs.join(least.hint("merge"), "u")
 
 
 def _round(edges: DataFrame) -> DataFrame:
