@@ -159,5 +159,5 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
         F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")
     ).distinct()
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    once = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")))
+    once = rows.join(kept.hint("merge"), F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")))
     return once.dropDuplicates(["id", "hash"]).select("row.*")
