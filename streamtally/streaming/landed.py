@@ -54,8 +54,8 @@ def publish_statuses(statuses: DataFrame, path: str, copies: int = COPIES) -> No
     The statuses are spread over every core, and over no fewer tasks than read them, before they are copied: the shuffle
     moves the input once, and the ``copies``-fold output is produced and written
     by all tasks instead of the few that read the input. Copies of one status are
-    written next to each other, so the folder's columnar encoding stores them
-    cheaply.
+    written next to each other and compressed with zstd. It stores a copy in next to
+    no space even where a file holds too many different statuses for a dictionary.
     """
     tasks = max(statuses.sparkSession.sparkContext.defaultParallelism, statuses.rdd.getNumPartitions())
     spread = status_json(statuses).repartition(tasks)
@@ -65,7 +65,7 @@ def publish_statuses(statuses: DataFrame, path: str, copies: int = COPIES) -> No
         F.lit(None).cast("binary").alias("key"),
         "value",
     )
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.option("compression", "zstd").mode("overwrite").parquet(path)
 
 
 def status_republish(spark: SparkSession, folder: str, copies: int = COPIES) -> DataFrame:

@@ -122,3 +122,16 @@ def test_json_rules(spark):
     }
     df = spark.createDataFrame([(k,) for k in cases], "text string").withColumn("value", F.encode("text", "UTF-8"))
     assert {r.text: (r.reason, r.user_id) for r in parse_ad_messages(df).collect()} == cases
+
+
+def test_copies_of_many_statuses_take_little_space(spark, tmp_path):
+    """Made-up statuses of 38,400 characters, more than fit a file's dictionary."""
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(600)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "")
+    statuses = spark.range(40 * spark.sparkContext.defaultParallelism).select(
+        F.col("id").alias("status_id"), F.lit("2024-01-01").cast("timestamp").alias("created_at"),
+        F.lit("someone").alias("user_handle"), F.lit("en").alias("lang"), text.alias("text"),
+    )
+    landed.publish_statuses(statuses, f"{tmp_path}/topic", copies=20)
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == 20 * statuses.count()
+    written = sum(f.stat().st_size for f in tmp_path.glob("topic/*.parquet"))
+    assert written < 2 * statuses.agg(F.sum(F.length("text"))).first()[0]
