@@ -11,6 +11,10 @@ are cut into edges. An edge stops before the word that makes it rare, as no long
 phrase can count there. What is rare is read off a table of fixed size, in which
 phrases share cells. A shared cell may keep a rare phrase, which costs time, but never
 loses a common one. In a very large corpus most cells are full, and whole edges are counted.
+
+Every task hands on each path that it met, so the same path leaves as many tasks as met it.
+Texts are therefore read in one part per core, however many files they fill: more texts
+then mean more distinct paths, but not also more copies of each.
 """
 
 from __future__ import annotations
@@ -109,6 +113,12 @@ def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Texts]]:
         yield lang, _Texts(lang, texts)
 
 
+def _by_core(docs: DataFrame) -> DataFrame:
+    """``(lang, text)`` in no more parts than ``spark.default.parallelism``, by default the number of cores."""
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    return docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _common_cells(docs: DataFrame, min_count: int, max_words: int, cell_bits: int) -> np.ndarray:
     """A bit for every cell: whether its phrases occur ``min_count`` times in all."""
     slice_bits = min(SLICE_BITS, cell_bits)
@@ -141,8 +151,8 @@ def _common_cells(docs: DataFrame, min_count: int, max_words: int, cell_bits: in
 
 
 def _paths(docs: DataFrame, common: np.ndarray, max_words: int, cell_bits: int) -> DataFrame:
-    """``(lang, path, n)``: distinct paths and how often each occurs. A path is made of whole edges,
-    each a word further on, or of one that stops early. The path '' has the number of all words."""
+    """``(lang, path, n)``: the paths of each part of ``docs`` and how often each occurs there. A path is made of
+    whole edges, each a word further on, or of one that stops early. The path '' has the number of all words."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +180,7 @@ def _paths(docs: DataFrame, common: np.ndarray, max_words: int, cell_bits: int)
                 yield from rows()
         yield from rows()
 
-    found = docs.mapInArrow(run, "lang string, path string, n bigint")
-    return found.groupBy("lang", "path").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "lang string, path string, n bigint")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = MAX_WORDS, cell_bits: int = CELL_BITS) -> DataFrame:
@@ -182,9 +191,10 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, max_words: int = MAX_WOR
     across one of ``.,;:!?`` or a line's end. Occurrences may overlap. A null text has no words, and
     documents without a language belong to ``und``; an empty table gives an empty one.
     """
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    docs = _by_core(docs)
     common = _common_cells(docs, min_count, max_words, cell_bits)
-    paths = keep(_paths(docs, common, max_words, cell_bits), "phrase-paths")
+    paths = _paths(docs, common, max_words, cell_bits).groupBy("lang", "path").agg(F.sum("n").alias("n"))
+    paths = keep(paths, "phrase-paths")
     runs = let(F.split("path", " "), lambda words: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(words) - max_words + 1, F.lit(1))), lambda i: F.slice(words, i, F.lit(max_words))))
     edges = paths.select("lang", F.explode(runs).alias("edge"), "n")

@@ -58,6 +58,18 @@ def test_phrases(spark, cell_bits):
     assert sorted(map(tuple, found.collect())) == plain(rows, 10, 50)
 
 
+def test_more_files_make_no_more_copies_of_a_path(spark):
+    """Texts in many parts are combined before their paths are shuffled."""
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i, "new york city. the city of light", "en", "x", 1) for i in range(160 * cores)]
+    docs = phrases._by_core(spark.createDataFrame(rows, SCHEMA).repartition(16 * cores))
+    common = phrases._common_cells(docs, 30, 4, 26)
+    paths = [(r.path, r.n) for r in phrases._paths(docs, common, 4, 26).collect()]
+    assert {p for p, _ in paths} == {"", "new york city", "york city", "city", "the city of light", "city of light", "of light", "light"}
+    assert len(paths) <= 8 * cores
+    assert sum(n for p, n in paths if p == "the city of light") == len(rows)
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert phrases.collocations(docs).count() == 0
